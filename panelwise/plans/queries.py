@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.operators import gdp, growth, panel, panel_stats, purchasing
-from panelwise.operators.regression import linear_fit
+from panelwise.operators import gdp, growth, panel_stats, payroll_stats, purchasing, quality, quotes
 from panelwise.plans.study import Study
 from panelwise.sources.tables import load_tables
 
@@ -271,6 +270,141 @@ def gdp_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return panel_stats.duplicate_conflicts(load_tables(spark, root).economies)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "Study", "load_tables", "gdp", "growth", "panel",
-    "panel_stats", "purchasing", "linear_fit", "annotations"}]
+# ------------------------------------------------------------ quotes
+
+def regional_annual_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Mean food price per region (national quotes as their own group), category and year."""
+    t = load_tables(spark, root)
+    return quotes.regional_annual_prices(t.food_prices, t.food_categories)
+
+
+def regional_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year price index per region and category."""
+    return quotes.regional_price_index(regional_annual_prices(spark, root))
+
+
+def regional_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How far regional mean prices of a category lie apart each year."""
+    return quotes.regional_price_spread(regional_annual_prices(spark, root))
+
+
+def monthly_price_series(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price per category and calendar month."""
+    t = load_tables(spark, root)
+    return quotes.monthly_price_series(t.food_prices, t.food_categories)
+
+
+def price_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal price index per category and month."""
+    t = load_tables(spark, root)
+    return quotes.price_seasonality(t.food_prices, t.food_categories)
+
+
+def quote_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How densely each category is surveyed per year."""
+    t = load_tables(spark, root)
+    return quotes.quote_coverage(t.food_prices, t.food_categories)
+
+
+def late_quote_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much late quotes move a closed year's mean price."""
+    t = load_tables(spark, root)
+    return quotes.late_quote_effect(t.food_prices, t.food_categories)
+
+
+def price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of quoted prices per category and year."""
+    t = load_tables(spark, root)
+    return quotes.price_quantiles_approx(t.food_prices, t.food_categories)
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes far from their category's median price in the same year."""
+    t = load_tables(spark, root)
+    return quotes.price_outliers(t.food_prices, t.food_categories)
+
+
+def latest_quote_per_cell(spark: SparkSession, root: str) -> DataFrame:
+    """The latest received quote per category, region and survey week."""
+    return quotes.latest_quote_per_cell(load_tables(spark, root).food_prices)
+
+
+def price_quote_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes collapsed over exact reloads and resends under a new id."""
+    return quotes.price_quote_dedup(load_tables(spark, root).food_prices)
+
+
+def unmatched_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows per code that finds no dimension row."""
+    t = load_tables(spark, root)
+    return quotes.unmatched_codes(t.food_prices, t.food_categories, t.payroll, t.industry_branches)
+
+
+def category_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Category names that merge several codes, or would once case, blanks and Unicode form are ignored."""
+    return quotes.category_name_conflicts(load_tables(spark, root).food_categories)
+
+
+def price_quote_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes failing validation, with the first rule each breaks."""
+    t = load_tables(spark, root)
+    return quality.price_quote_rejects(t.food_prices, t.food_categories)
+
+
+def year_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which sources cover each year, and which years are common."""
+    t = load_tables(spark, root)
+    return quality.year_coverage(t.food_prices, t.payroll, t.economies)
+
+
+# ------------------------------------------------------------ payroll
+
+def quarterly_wages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean wage per industry, year and quarter."""
+    t = load_tables(spark, root)
+    return payroll_stats.quarterly_wages(t.payroll, t.industry_branches)
+
+
+def quarter_over_quarter_wages(spark: SparkSession, root: str) -> DataFrame:
+    """Wage change per industry from each quarter to the one before."""
+    return payroll_stats.quarter_over_quarter(quarterly_wages(spark, root))
+
+
+def fte_wage_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Mean wage per full-time equivalent against per physical person."""
+    t = load_tables(spark, root)
+    return payroll_stats.fte_wage_premium(t.payroll, t.industry_branches)
+
+
+def employee_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Mean number of employees per industry and year, in thousands."""
+    t = load_tables(spark, root)
+    return payroll_stats.employee_counts(t.payroll, t.industry_branches)
+
+
+def weighted_mean_wage(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount-weighted national mean wage beside the unweighted mean of industry means."""
+    t = load_tables(spark, root)
+    return payroll_stats.weighted_mean_wage(t.payroll, t.industry_branches)
+
+
+def wage_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly wage bill per industry and year, and its share of the year's total."""
+    t = load_tables(spark, root)
+    return payroll_stats.wage_bill(t.payroll, t.industry_branches)
+
+
+def wage_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median of reported wages beside the exact mean."""
+    t = load_tables(spark, root)
+    return payroll_stats.wage_median_approx(t.payroll, t.industry_branches)
+
+
+def payroll_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll reports failing validation, with the first rule each breaks."""
+    t = load_tables(spark, root)
+    return quality.payroll_rejects(t.payroll, t.industry_branches)
+
+
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
