@@ -1,0 +1,36 @@
+"""Each job against its reference SQL, run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from panelwise.plans import queries, runs
+from panelwise.plans.sql import load_all
+from panelwise.sources.tables import SCHEMAS, table_path
+
+from .compare import diff_rows
+
+REFERENCE = load_all()
+STORED = {"primary_final_build": runs.primary_final_build, "secondary_final_build": runs.secondary_final_build}
+
+
+def duck_rows(root: str, sql: str) -> list:
+    con = duckdb.connect()
+    for name in SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+    return [tuple(r) for r in con.sql(sql).fetchall()]
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_dir, scratch_dir, name, scale):
+    root = f"{data_dir}/{scale}"
+    if name in STORED:
+        df = STORED[name](spark, root, f"{scratch_dir}/{name}")
+    else:
+        df = getattr(queries, name)(spark, root)
+    got = [tuple(r) for r in df.collect()]
+    want = duck_rows(root, REFERENCE[name])
+    problem = diff_rows(got, want)
+    assert problem is None, f"{name} at {scale}: {problem}"
