@@ -133,6 +133,16 @@ def packages(food_categories: DataFrame) -> DataFrame:
                     F.col("pkg.price_unit").alias("price_unit")))
 
 
+def prices_from_cells(cells: DataFrame, food_categories: DataFrame, years: DataFrame | None) -> DataFrame:
+    """Annual price rows from (category_code, year, value_sum, value_n) cells; see :func:`annual_prices`."""
+    cells = _in_years(cells.withColumnRenamed("year", "year_id"), "year_id", years)
+    merged = merge_by_name(name_prices(cells, food_categories), "year_id")
+    return (merged.join(packages(food_categories), "food_category")
+            .select("food_category", "price_volume", "price_unit",
+                    mean_decimal("value_sum", "value_n", 2, 2).alias("avg_price"),
+                    "year_id"))
+
+
 def annual_prices(food_prices: DataFrame, food_categories: DataFrame,
                   years: DataFrame | None) -> DataFrame:
     """Mean price per category name and year, 2 places, with package quantity and unit.
@@ -141,13 +151,17 @@ def annual_prices(food_prices: DataFrame, food_categories: DataFrame,
     ``None`` keeps all years.  Columns: food_category, price_volume, price_unit,
     avg_price DECIMAL(18,2), year_id.
     """
-    cells = price_cells(food_prices).withColumnRenamed("year", "year_id")
-    cells = _in_years(cells, "year_id", years)
-    merged = merge_by_name(name_prices(cells, food_categories), "year_id")
-    return (merged.join(packages(food_categories), "food_category")
-            .select("food_category", "price_volume", "price_unit",
-                    mean_decimal("value_sum", "value_n", 2, 2).alias("avg_price"),
-                    "year_id"))
+    return prices_from_cells(price_cells(food_prices), food_categories, years)
+
+
+def wages_from_cells(cells: DataFrame, industry_branches: DataFrame, years: DataFrame | None) -> DataFrame:
+    """Annual wage rows from (industry_branch_code, payroll_year, value_sum, value_n) cells."""
+    cells = _in_years(cells.withColumnRenamed("payroll_year", "year_id"), "year_id", years)
+    named = name_industries(cells, industry_branches)
+    return (named.groupBy("industry", "year_id")
+            .agg(F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"))
+            .select("industry", "year_id",
+                    mean_decimal("value_sum", "value_n", 2, 0).alias("avg_wages")))
 
 
 def annual_wages(payroll: DataFrame, industry_branches: DataFrame, years: DataFrame | None,
@@ -156,13 +170,7 @@ def annual_wages(payroll: DataFrame, industry_branches: DataFrame, years: DataFr
 
     Columns: industry, year_id, avg_wages DECIMAL(18,0).
     """
-    cells = payroll_cells(payroll, value_type, calculation).withColumnRenamed("payroll_year", "year_id")
-    cells = _in_years(cells, "year_id", years)
-    named = name_industries(cells, industry_branches)
-    return (named.groupBy("industry", "year_id")
-            .agg(F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"))
-            .select("industry", "year_id",
-                    mean_decimal("value_sum", "value_n", 2, 0).alias("avg_wages")))
+    return wages_from_cells(payroll_cells(payroll, value_type, calculation), industry_branches, years)
 
 
 def stack_panel(prices: DataFrame, wages: DataFrame) -> DataFrame:
