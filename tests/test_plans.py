@@ -14,6 +14,41 @@ FOLDING = {"purchasing_power_loose", "category_name_conflicts"}
 NAMES = sorted(n for n in queries.__all__ if inspect.isfunction(getattr(queries, n)))
 
 
+def top_level_groups(args: str) -> list[str]:
+    """The bracketed lists of a plan node's arguments: "[a], [b], [c]" -> ["a", "b", "c"]."""
+    groups, depth, start = [], 0, 0
+    for i, ch in enumerate(args):
+        if ch == "[":
+            depth += 1
+            if depth == 1:
+                start = i + 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                groups.append(args[start:i])
+    return groups
+
+
+def window_is_partitioned(args: str) -> bool:
+    """A Window node prints [expressions], [partition keys], [ordering]; empty lists are left out."""
+    groups = top_level_groups(args)
+    if len(groups) >= 3:
+        return True
+    ordering_only = len(groups) == 2 and re.search(r" (ASC|DESC) NULLS", groups[1]) is not None
+    return len(groups) == 2 and not ordering_only
+
+
+def test_window_check_detects_unpartitioned(spark, capsys):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("g", F.col("id") % 2)
+    for w, expected in ((Window.partitionBy("g").orderBy("id"), True), (Window.orderBy("id"), False)):
+        text = plan_text(df.select(F.lag("id").over(w).alias("p")), capsys)
+        args = re.search(r"\(\d+\) Window\n.*\nArguments: (.*)", text).group(1)
+        assert window_is_partitioned(args) is expected
+
+
 def plan_text(df, capsys) -> str:
     df.explain("formatted")
     return capsys.readouterr().out
@@ -27,12 +62,9 @@ def test_plan_has_no_cartesian_product_and_no_row_udf(spark, data_dir, capsys, n
     assert "BatchEvalPython" not in text
     if name not in FOLDING:
         assert "ArrowEvalPython" not in text
-    # every window is partitioned: each OVER clause in a Window node starts with PARTITION BY
     for section in re.split(r"\n(?=\(\d+\) )", text):
-        if re.match(r"\(\d+\) Window", section):
-            args = re.search(r"Arguments: (.*)", section).group(1)
-            overs = re.findall(r"OVER \((\w+)", args)
-            assert overs and all(o == "PARTITION" for o in overs), section
+        if re.match(r"\(\d+\) Window\n", section):
+            assert window_is_partitioned(re.search(r"Arguments: (.*)", section).group(1)), section
 
 
 def test_fact_scans_read_only_needed_columns(spark, data_dir, capsys):
