@@ -262,3 +262,50 @@ def duplicate_conflicts(economies: DataFrame) -> DataFrame:
     return (agg.where(F.col("copies") >= 2)
             .select("country", "year", "copies", "distinct_gdp", "min_gdp", "max_gdp",
                     (F.col("distinct_gdp") > 1).alias("conflict")))
+
+
+# ---------------------------------------------------------------- per-entity deflation and compound growth
+
+def all_price_index(prices: DataFrame) -> DataFrame:
+    """Per year, mean of every food's price ratio to the year before, times 100, 1 place."""
+    pp = price_pairs(prices)
+    cur, prev = F.col("avg_price"), F.col("prev_avg_price")
+    return (pp.where(cur.isNotNull() & prev.isNotNull() & (prev != 0))
+            .select("year_id", fine_ratio(cur, prev, PRICE_SCALE).alias("r"))
+            .groupBy("year_id").agg(F.sum("r").alias("r_sum"), F.count("r").alias("r_n"))
+            .select("year_id", mean_fine_ratio_pct("r_sum", "r_n", 1).alias("price_index_pct")))
+
+
+def real_wage_by_industry(prices: DataFrame, wages: DataFrame) -> DataFrame:
+    """Per industry and year: its wage index deflated by the year's all-food price index.
+
+    ``real_index_pct`` = wage index / price index * 100, 1 place, from the rounded
+    indices; above 100 means the industry's wage bought more food than a year before.
+    """
+    wp = wage_pairs(wages)
+    widx = wp.select("industry", "year_id",
+                     to_double(ratio_units("avg_wages", "prev_avg_wages", 3, WAGE_SCALE), 1)
+                     .alias("wage_index_pct")).where(F.col("wage_index_pct").isNotNull())
+    w = F.col("wage_index_pct").cast("decimal(10,1)")
+    p = F.col("price_index_pct").cast("decimal(10,1)")
+    return (widx.join(all_price_index(prices), "year_id")
+            .select("industry", "year_id", "wage_index_pct", "price_index_pct",
+                    to_double(ratio_units(w, p, 3, 1), 1).alias("real_index_pct")))
+
+
+def price_cagr(prices: DataFrame) -> DataFrame:
+    """Per category: compound annual growth of the price between its first and last year with a positive price.
+
+    ``cagr_pct`` = ((last / first) ^ (1 / years) - 1) * 100, 2 places; NULL when
+    both ends fall in the same year.
+    """
+    valid = prices.where(F.col("avg_price") > 0)
+    ends = valid.groupBy("food_category").agg(
+        F.min_by(F.struct(F.col("year_id").alias("y"), F.col("avg_price").alias("p")), "year_id").alias("f"),
+        F.max_by(F.struct(F.col("year_id").alias("y"), F.col("avg_price").alias("p")), "year_id").alias("l"))
+    years = F.col("l.y") - F.col("f.y")
+    growth = F.pow(F.col("l.p").cast("double") / F.col("f.p").cast("double"), F.lit(1.0) / years) - 1
+    return ends.select("food_category", F.col("f.y").alias("first_year"), F.col("f.p").alias("first_price"),
+                       F.col("l.y").alias("last_year"), F.col("l.p").alias("last_price"),
+                       years.alias("years"),
+                       F.when(years > 0, F.round(growth * 100, 2)).alias("cagr_pct"))

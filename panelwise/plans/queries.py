@@ -270,6 +270,17 @@ def gdp_duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return panel_stats.duplicate_conflicts(load_tables(spark, root).economies)
 
 
+def real_wage_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """Each industry's wage index deflated by the all-food price index, per year."""
+    s = Study.load(spark, root)
+    return panel_stats.real_wage_by_industry(s.prices, s.wages)
+
+
+def price_cagr(spark: SparkSession, root: str) -> DataFrame:
+    """Compound annual price growth per food category between its first and last priced year."""
+    return panel_stats.price_cagr(Study.load(spark, root).prices)
+
+
 # ------------------------------------------------------------ quotes
 
 def regional_annual_prices(spark: SparkSession, root: str) -> DataFrame:
