@@ -68,25 +68,36 @@ def growth_vs_gdp(prices: DataFrame, wages: DataFrame, gdp_index: DataFrame, lag
             .orderBy("year_id", gdp_column))
 
 
-def _series_points(rows: DataFrame, x: str, lag: int) -> DataFrame:
-    return rows.select(F.lit(lag).alias("lag"), F.expr(
-        f"stack(2, 'wages', {x}, wages_growth_pct, 'prices', {x}, price_growth_pct) as (series, x, y)"))
-
-
 def fit_scaffold(spark_df: DataFrame, lags: list[int]) -> DataFrame:
     """Every (lag, series) pair, so a fit with no points still has a row."""
     rows = [(lag, s) for lag in lags for s in ("wages", "prices")]
     return spark_df.sparkSession.createDataFrame(rows, "lag int, series string")
 
 
+def lagged_points(prices: DataFrame, wages: DataFrame, gdp_index: DataFrame,
+                  lags: tuple[int, ...]) -> DataFrame:
+    """Regression points (lag, series, x, y) for every lag in one join.
+
+    The GDP index is replicated once per lag with its year shifted (a few rows
+    per country and year), then joined on year to the wage and price indices,
+    which are computed once for all lags.
+    """
+    w = wage_growth_index(wages, True)
+    p = price_growth_index(prices, True)
+    shifted = gdp_index.select(F.explode(F.array(*[
+        F.struct(F.lit(lag).alias("lag"), (F.col("year") + lag).alias("year_id"),
+                 F.round(F.col("gdp_index_pct") - 100, 1).alias("x"))
+        for lag in lags])).alias("g")).select("g.*")
+    rows = w.join(p, "year_id").join(shifted, "year_id")
+    return rows.select("lag", F.expr(
+        "stack(2, 'wages', x, round(wage_index_pct - 100, 1), "
+        "'prices', x, round(price_index_pct - 100, 1)) as (series, x, y)"))
+
+
 def gdp_growth_regression(prices: DataFrame, wages: DataFrame, gdp_index: DataFrame,
                           lags: tuple[int, ...] = (0, 1), y_constant_nulls_line: bool = False) -> DataFrame:
     """Least-squares line and R² of wage and of price growth on GDP growth ``lag`` years earlier."""
-    pts = None
-    for lag in lags:
-        rows = growth_vs_gdp(prices, wages, gdp_index, lag, gdp_column="gx")
-        part = _series_points(rows, "gx", lag)
-        pts = part if pts is None else pts.unionByName(part)
+    pts = lagged_points(prices, wages, gdp_index, lags)
     fits = linear_fit(pts, ["lag", "series"], null_line_if_y_constant=y_constant_nulls_line)
     scaffold = F.broadcast(fit_scaffold(pts, list(lags)))
     return (scaffold.join(fits, ["lag", "series"], "left")
@@ -104,7 +115,7 @@ def entity_gdp_fit(pairs: DataFrame, entity: str, cur: str, prev: str, in_scale:
                       (fine_ratio(cur, prev, in_scale).cast("double") / 10.0 ** (RATIO_SCALE - 2) - 100)
                       .alias("y")))
     g = gdp_index.select((F.col("year") + 1).alias("year_id"),
-                         (F.col("gdp_index_pct") - 100).alias("x"))
+                         F.round(F.col("gdp_index_pct") - 100, 1).alias("x"))
     return linear_fit(growth.join(F.broadcast(g), "year_id"), [entity])
 
 

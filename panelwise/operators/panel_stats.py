@@ -29,6 +29,7 @@ from panelwise.operators.growth import (
     wage_pairs,
 )
 from panelwise.operators.purchasing import mean_wage_by_year
+from panelwise.operators.quotes import exact_median
 
 
 def _count_if(cond: Column) -> Column:
@@ -112,18 +113,20 @@ def price_trend_summary(prices: DataFrame) -> DataFrame:
     p = price_pairs(prices)
     cur, prev = F.col("avg_price"), F.col("prev_avg_price")
     ok = cur.isNotNull() & prev.isNotNull() & (prev != 0)
-    agg = p.groupBy("year_id").agg(
+    counts = p.groupBy("year_id").agg(
         _count_if(cur < prev).alias("falls"),
         _count_if(cur == prev).alias("flats"),
         _count_if(cur > prev).alias("rises"),
-        _count_if(cur.isNull() | prev.isNull()).alias("unknown"),
-        # exact median of 12-place ratios; an even count averages the middle two
-        F.median(F.when(ok, fine_ratio(cur, prev, PRICE_SCALE))).alias("_med"))
-    twice = (F.col("_med") * 2).cast("decimal(38,0)")
+        _count_if(cur.isNull() | prev.isNull()).alias("unknown"))
+    # exact median of 12-place ratios; an even count averages the middle two
+    ratios = p.where(ok).select("year_id", fine_ratio(cur, prev, PRICE_SCALE).alias("r"))
+    med = exact_median(ratios, ["year_id"], "r")
+    twice = (F.col("median") * 2).cast("decimal(38,0)")
     # pct at 2 places = ratio * 10^4 units = fine ratio / 10^8
-    return agg.select("year_id", "falls", "flats", "rises", "unknown",
-                      to_double(half_up_div(twice, F.lit(2 * 10 ** 8).cast("decimal(38,0)")), 2)
-                      .alias("median_index_pct"))
+    return (counts.join(med, "year_id", "left")
+            .select("year_id", "falls", "flats", "rises", "unknown",
+                    to_double(half_up_div(twice, F.lit(2 * 10 ** 8).cast("decimal(38,0)")), 2)
+                    .alias("median_index_pct")))
 
 
 def price_moves_top_k(index: DataFrame, k: int = 3) -> DataFrame:

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir`` (read from the session)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit output location")
+    """The shared folder for job output, read from the session.
+
+    ``spark.checkpoint.dir`` when the cluster names one, otherwise the session's
+    warehouse folder (``spark.sql.warehouse.dir``), where Spark keeps its tables.
+    """
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return base.rstrip("/")
 
 
