@@ -5,14 +5,21 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from panelwise.plans import queries, runs
+from panelwise.plans import queries, runs, streams
 from panelwise.plans.sql import load_all
 from panelwise.sources.tables import SCHEMAS, table_path
 
 from .compare import diff_rows
 
 REFERENCE = load_all()
-STORED = {"primary_final_build": runs.primary_final_build, "secondary_final_build": runs.secondary_final_build}
+STORED = {
+    "primary_final_build": runs.primary_final_build,
+    "secondary_final_build": runs.secondary_final_build,
+    "primary_panel_checks": runs.primary_panel_checks,
+    "price_quote_ingest": runs.price_quote_ingest,
+    "payroll_ingest": runs.payroll_ingest,
+}
+STREAMS = {"annual_prices_stream": streams.annual_prices_stream, "annual_wages_stream": streams.annual_wages_stream}
 
 
 def duck_rows(root: str, sql: str) -> list:
@@ -28,6 +35,8 @@ def test_job_matches_reference_sql(spark, data_dir, scratch_dir, name, scale):
     root = f"{data_dir}/{scale}"
     if name in STORED:
         df = STORED[name](spark, root, f"{scratch_dir}/{name}")
+    elif name in STREAMS:
+        df = STREAMS[name](spark, root, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-checkpoint")
     else:
         df = getattr(queries, name)(spark, root)
     got = [tuple(r) for r in df.collect()]
