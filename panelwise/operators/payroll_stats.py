@@ -135,7 +135,7 @@ def wage_median_approx(payroll: DataFrame, industry_branches: DataFrame, accurac
     rows = payroll.where((F.col("value_type_code") == AVERAGE_WAGE) & (F.col("calculation_code") == PHYSICAL_PERSONS)
                          & F.col("value").isNotNull())
     inds = industry_branches.select(F.col("code").alias("industry_branch_code"), F.col("name").alias("industry"))
-    named = rows.join(F.broadcast(inds), "industry_branch_code")
+    named = rows.join(inds, "industry_branch_code")
     agg = named.groupBy("industry", F.col("payroll_year").alias("year")).agg(
         F.count(F.lit(1)).alias("n_reports"), F.sum("value").alias("s"),
         F.percentile_approx("value", 0.5, accuracy).alias("med"))

@@ -28,9 +28,13 @@ def _first_reason(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _known(df: DataFrame, key: str, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row's ``key`` exists in the dimension (broadcast; dimensions are small)."""
+    """Add boolean ``flag``: the row's ``key`` exists in the dimension.
+
+    Spark broadcasts the dimension's codes when its files are small and joins by
+    sort-merge otherwise.
+    """
     codes = dim.select(F.col(dim_key).alias(key)).distinct().withColumn(flag, F.lit(True))
-    return (df.join(F.broadcast(codes), key, "left")
+    return (df.join(codes, key, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 

@@ -133,9 +133,13 @@ def late_quote_effect(food_prices: DataFrame, food_categories: DataFrame) -> Dat
 
 
 def named_quotes(food_prices: DataFrame, food_categories: DataFrame) -> DataFrame:
-    """Raw quotes with their category name; null and unknown codes drop.  The dimension is broadcast."""
+    """Raw quotes with their category name; null and unknown codes drop.
+
+    Spark broadcasts the dimension when its files are below
+    ``spark.sql.autoBroadcastJoinThreshold`` and joins by sort-merge beyond it.
+    """
     cats = food_categories.select(F.col("code").alias("category_code"), F.col("name").alias("food_category"))
-    return food_prices.join(F.broadcast(cats), "category_code")
+    return food_prices.join(cats, "category_code")
 
 
 def price_quantiles_approx(food_prices: DataFrame, food_categories: DataFrame,
@@ -179,21 +183,26 @@ def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     return agg.select(*keys, "n", ((F.col("lo") + F.col("hi")) / 2).alias("median"))
 
 
-def price_outliers(food_prices: DataFrame, food_categories: DataFrame, threshold: int = 10) -> DataFrame:
+def price_outliers(food_prices: DataFrame, food_categories: DataFrame, threshold: int = 10,
+                   max_broadcast_names: int = 100_000) -> DataFrame:
     """Quotes whose distance from the group median exceeds ``threshold`` median absolute deviations.
 
-    Groups are (category name, year).  Medians are exact (see :func:`exact_median`);
-    the per-group statistics are one row per category and year, so they are
-    broadcast back to the quotes.
+    Groups are (category name, year).  Medians are exact (see :func:`exact_median`).
+    The per-group statistics have at most one row per category name and year;
+    after checking that the category dimension has at most
+    ``max_broadcast_names`` rows they are broadcast back to the quotes, so the
+    quotes are never shuffled by a (possibly hot) category.  Beyond that bound
+    Spark joins them normally and adaptive execution splits skewed keys.
     """
+    hint = F.broadcast if food_categories.count() <= max_broadcast_names else (lambda df: df)
     q = named_quotes(food_prices, food_categories).select(
         "price_id", "food_category", quote_year().alias("year"), "value")
     keys = ["food_category", "year"]
     med = exact_median(q, keys, "value").select(*keys, F.col("median").alias("m"))
-    dev = q.join(F.broadcast(med), keys).select(*keys, F.abs(F.col("value") - F.col("m")).alias("d"))
+    dev = q.join(hint(med), keys).select(*keys, F.abs(F.col("value") - F.col("m")).alias("d"))
     mad = exact_median(dev, keys, "d").select(*keys, F.col("median").alias("mad"))
     stats = med.join(mad, keys).where(F.col("mad") > 0)
-    scored = (q.join(F.broadcast(stats), keys)
+    scored = (q.join(hint(stats), keys)
               .select("price_id", "food_category", "year", "value", "m", "mad",
                       F.abs(F.col("value") - F.col("m")).alias("d")))
     out = scored.where(F.col("d") > F.col("mad") * threshold)

@@ -1,7 +1,7 @@
 """Running annual means and late-quote alerts with Structured Streaming.
 
 Facts arrive as Parquet files in a folder.  The stream joins each micro-batch
-to a static dimension, keeps exact sums and counts per (entity, year) in
+to a static dimension (broadcast by Spark when its files are small), keeps exact sums and counts per (entity, year) in
 Spark's state store (no watermark: a quote is never dropped for arriving
 late; the state is bounded by entities times years) and, after every batch,
 rewrites the result table from the full state in ``complete`` mode.
@@ -51,7 +51,7 @@ def price_state(quotes: DataFrame, food_categories: DataFrame) -> DataFrame:
     """Streaming sums and counts per category name and year, with the count of late quotes."""
     cats = food_categories.select(F.col("code").alias("category_code"), F.col("name").alias("food_category"))
     late = F.col("reported_at") >= late_cutoff(quote_year())
-    return (quotes.join(F.broadcast(cats), "category_code")
+    return (quotes.join(cats, "category_code")
             .groupBy("food_category", quote_year().alias("year"))
             .agg(F.sum("value").alias("value_sum"), F.count("value").alias("n_quotes"),
                  F.count(F.when(late & F.col("value").isNotNull(), 1)).alias("n_late")))
@@ -82,7 +82,7 @@ def start_annual_wages(spark: SparkSession, folder: str, industry_branches: Data
     reports = fact_stream(spark, folder, PAYROLL, glob, max_files_per_trigger)
     inds = industry_branches.select(F.col("code").alias("industry_branch_code"), F.col("name").alias("industry"))
     agg = (reports.where((F.col("value_type_code") == value_type) & (F.col("calculation_code") == calculation))
-           .join(F.broadcast(inds), "industry_branch_code")
+           .join(inds, "industry_branch_code")
            .groupBy("industry", F.col("payroll_year").alias("year"))
            .agg(F.sum("value").alias("value_sum"), F.count("value").alias("n_reports")))
 
