@@ -2,7 +2,8 @@
 
 Every job takes its input folder and an output location.  When the output
 location is omitted, a fresh folder under the session's ``spark.checkpoint.dir``
-is used, which on a cluster is the shared folder it names.  Stored tables also
+is used (on a cluster the shared folder it names), or under the warehouse
+folder when no checkpoint folder is set.  Stored tables also
 cut the lineage: the full study run reads the facts once, stores both panels,
 and answers every question from the stored copies.
 """
@@ -58,12 +59,14 @@ def ingest_price_quotes(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Load quotes with the declared schema; valid rows to ``out/valid`` by year, rejects to ``out/quarantine``.
 
     Both sides are complete rewrites (dynamic partition overwrite for the valid
-    table), so a rerun or a restart after a stop adds nothing twice.
+    table), so a rerun or a restart after a stop adds nothing twice.  After the
+    deduplication the valid rows are range-partitioned by (year, price_id), so
+    each write task covers one or two year folders instead of all of them.
     """
     t = load_tables(spark, root)
     valid = quality.valid_price_quotes(t.food_prices, t.food_categories)
     store(quality.price_quote_rejects(t.food_prices, t.food_categories), f"{out}/quarantine")
-    store(valid, f"{out}/valid", partition_by=["year"])
+    store(valid.repartitionByRange("year", "price_id"), f"{out}/valid", partition_by=["year"])
     return read_stored(spark, f"{out}/valid", valid)
 
 
@@ -72,7 +75,7 @@ def ingest_payroll(spark: SparkSession, root: str, out: str) -> DataFrame:
     t = load_tables(spark, root)
     valid = quality.valid_payroll(t.payroll, t.industry_branches)
     store(quality.payroll_rejects(t.payroll, t.industry_branches), f"{out}/quarantine")
-    store(valid, f"{out}/valid", partition_by=["payroll_year"])
+    store(valid.repartitionByRange("payroll_year", "payroll_id"), f"{out}/valid", partition_by=["payroll_year"])
     return read_stored(spark, f"{out}/valid", valid).select(*valid.columns)
 
 
