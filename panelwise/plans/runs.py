@@ -24,9 +24,9 @@ SECONDARY_TABLE = "secondary_final"
 
 def build_primary(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build the primary panel from the source tables in ``root`` and store it at ``out``."""
-    study = Study.load(spark, root)
-    store(study.primary, out)
-    return read_stored(spark, out, study.primary)
+    plan = Study.load(spark, root).build_primary()
+    store(plan, out)
+    return read_stored(spark, out, plan)
 
 
 def build_secondary(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -107,7 +107,7 @@ def run_study(spark: SparkSession, root: str, out: str) -> DataFrame:
     build_secondary(spark, root, f"{out}/{SECONDARY_TABLE}")
     t = load_tables(spark, root)
     template = Study(t)
-    primary = read_stored(spark, f"{out}/{PRIMARY_TABLE}", template.primary)
+    primary = read_stored(spark, f"{out}/{PRIMARY_TABLE}", template.build_primary())
     secondary = read_stored(spark, f"{out}/{SECONDARY_TABLE}", template.secondary)
     study = Study(t, primary=primary, secondary=secondary)
     counts = [("primary_final_build", primary.count()), ("secondary_final_build", secondary.count())]

@@ -2,11 +2,11 @@
 
 :class:`Study` wires the source tables into the primary panel (food prices and
 wages per entity and common year), its bounds and the secondary GDP table.
-Every derived frame is lazy; Catalyst sees one plan per result, and identical
-subtrees (the fact scans and their partial aggregates) are computed once per
-plan thanks to exchange reuse.  A study can also start from stored panels, so
-a full run reads the facts once and answers every question from the stored
-copies.
+The primary panel is computed from the facts once and materialized (it is
+entity-by-year sized); every question is a lazy plan over it, so the facts are
+scanned once per study however many questions read the panel or its bounds.
+A study can also start from stored panels, so a full run reads the facts once
+and answers every question from the stored copies.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from panelwise.operators import gdp, growth, panel, purchasing
+from panelwise.sources.sinks import materialize
 from panelwise.sources.tables import StudyTables, load_tables
 
 
@@ -42,24 +43,30 @@ class Study:
     @cached_property
     def prices(self) -> DataFrame:
         """Annual price rows P (food_category, price_volume, price_unit, avg_price, year_id)."""
-        if self._primary is not None:
-            return panel.price_rows(self._primary)
-        t = self.tables
-        return panel.annual_prices(t.food_prices, t.food_categories, self.years)
+        return panel.price_rows(self.primary)
 
     @cached_property
     def wages(self) -> DataFrame:
         """Annual wage rows W (industry, year_id, avg_wages)."""
-        if self._primary is not None:
-            return panel.wage_rows(self._primary)
-        t = self.tables
-        return panel.annual_wages(t.payroll, t.industry_branches, self.years)
+        return panel.wage_rows(self.primary)
 
     @cached_property
     def primary(self) -> DataFrame:
+        """The primary panel, computed once from the facts and materialized.
+
+        The panel is entity-by-year sized.  Materializing it means every
+        question, and the scalar subqueries for its first and last year, read the
+        small panel instead of scanning the fact tables again.
+        """
         if self._primary is not None:
             return self._primary
-        return panel.stack_panel(self.prices, self.wages)
+        return materialize(self.build_primary(), "primary_panel")
+
+    def build_primary(self) -> DataFrame:
+        """The primary panel as a lazy plan over the fact tables."""
+        t = self.tables
+        return panel.stack_panel(panel.annual_prices(t.food_prices, t.food_categories, self.years),
+                                 panel.annual_wages(t.payroll, t.industry_branches, self.years))
 
     @property
     def first_year(self) -> Column:

@@ -31,6 +31,22 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/panelwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Uses ``checkpoint()`` into the session's checkpoint folder (on a cluster,
+    the shared folder it names) when one is set, otherwise stores ``df`` as a
+    table under :func:`output_root` and reads it back.  Meant for small derived
+    tables (panels) that many later steps read.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_location(spark, name)
+    store(df, path)
+    return read_stored(spark, path, df)
+
+
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any earlier copy."""
     w = df.write.mode("overwrite")

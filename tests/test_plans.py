@@ -8,6 +8,7 @@ import re
 import pytest
 
 from panelwise.plans import queries
+from panelwise.plans.study import Study
 
 # Jobs that fold Unicode names run one vectorised pandas UDF over a small label column.
 FOLDING = {"purchasing_power_loose", "category_name_conflicts"}
@@ -68,8 +69,10 @@ def test_plan_has_no_cartesian_product_and_no_row_udf(spark, data_dir, capsys, n
 
 
 def test_fact_scans_read_only_needed_columns(spark, data_dir, capsys):
-    text = plan_text(queries.wage_trend(spark, f"{data_dir}/sf0.001"), capsys)
+    text = plan_text(Study.load(spark, f"{data_dir}/sf0.001").build_primary(), capsys)
     schemas = re.findall(r"ReadSchema: struct<(.*)>", text)
     payroll_scans = [s for s in schemas if "payroll_year" in s and "value" in s]
     assert payroll_scans and all("reported_at" not in s and "payroll_id" not in s for s in payroll_scans)
     assert "EqualTo(value_type_code,5958)" in text
+    price_scans = [s for s in schemas if "category_code" in s]
+    assert price_scans and all("price_id" not in s and "reported_at" not in s for s in price_scans)
