@@ -86,6 +86,33 @@ def payroll_cells(payroll: DataFrame, value_type: int, calculation: int | None,
     )
 
 
+def measure_cells(payroll: DataFrame) -> DataFrame:
+    """Every payroll report reduced to (value_type_code, calculation_code, industry_branch_code, payroll_year).
+
+    One pass over the reports serves every measure and the set of payroll years;
+    select one measure with :func:`measure_of`.
+    """
+    return payroll.groupBy("value_type_code", "calculation_code", "industry_branch_code", "payroll_year").agg(
+        F.sum("value").alias("value_sum"),
+        F.count("value").alias("value_n"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def measure_of(cells: DataFrame, value_type: int = AVERAGE_WAGE,
+               calculation: int = PHYSICAL_PERSONS) -> DataFrame:
+    """The cells of one payroll measure, shaped like :func:`payroll_cells`."""
+    return (cells.where((F.col("value_type_code") == value_type) & (F.col("calculation_code") == calculation))
+            .select("industry_branch_code", "payroll_year", "value_sum", "value_n", "n_rows"))
+
+
+def common_years_of(price_cells_df: DataFrame, measure_cells_df: DataFrame) -> DataFrame:
+    """Common years from cells that cover every raw row (see :func:`common_years`)."""
+    p = price_cells_df.select(F.col("year").alias("year_id")).distinct()
+    w = measure_cells_df.select(F.col("payroll_year").alias("year_id")).distinct()
+    return p.join(F.broadcast(w), "year_id", "left_semi")
+
+
 def name_industries(cells: DataFrame, industry_branches: DataFrame) -> DataFrame:
     """Attach industry names on exact code equality; null, unknown and miswritten codes drop."""
     inds = industry_branches.select(F.col("code").alias("industry_branch_code"),

@@ -2,9 +2,11 @@
 
 :class:`Study` wires the source tables into the primary panel (food prices and
 wages per entity and common year), its bounds and the secondary GDP table.
-The primary panel is computed from the facts once and materialized (it is
-entity-by-year sized); every question is a lazy plan over it, so the facts are
-scanned once per study however many questions read the panel or its bounds.
+Each fact table is read once per study: quotes and payroll reports are
+reduced to per-code cells (sums and counts by code and year, bounded by codes
+times years) and materialized.  The common years, both panels, their bounds
+and every question are lazy plans over those small cells, so no question
+scans the facts again.
 A study can also start from stored panels, so a full run reads the facts once
 and answers every question from the stored copies.
 """
@@ -35,10 +37,20 @@ class Study:
         return cls(load_tables(spark, root))
 
     # ------------------------------------------------------------ panels
+    @cached_property
+    def price_cells(self) -> DataFrame:
+        """Quotes reduced to (category_code, year) sums and counts, computed once and materialized."""
+        return materialize(panel.price_cells(self.tables.food_prices), "price_cells")
+
+    @cached_property
+    def measure_cells(self) -> DataFrame:
+        """Payroll reports reduced to (measure, basis, code, year) sums and counts, materialized."""
+        return materialize(panel.measure_cells(self.tables.payroll), "payroll_cells")
+
     @cached_property
     def years(self) -> DataFrame:
-        t = self.tables
-        return panel.common_years(t.food_prices, t.payroll)
+        """Common years of the two fact tables, from cells that cover every raw row."""
+        return panel.common_years_of(self.price_cells, self.measure_cells)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -52,21 +64,17 @@ class Study:
 
     @cached_property
     def primary(self) -> DataFrame:
-        """The primary panel, computed once from the facts and materialized.
-
-        The panel is entity-by-year sized.  Materializing it means every
-        question, and the scalar subqueries for its first and last year, read the
-        small panel instead of scanning the fact tables again.
-        """
+        """The primary panel (a stored one when the study was given it)."""
         if self._primary is not None:
             return self._primary
-        return materialize(self.build_primary(), "primary_panel")
+        return self.build_primary()
 
     def build_primary(self) -> DataFrame:
-        """The primary panel as a lazy plan over the fact tables."""
+        """The primary panel as a lazy plan over the materialized cells."""
         t = self.tables
-        return panel.stack_panel(panel.annual_prices(t.food_prices, t.food_categories, self.years),
-                                 panel.annual_wages(t.payroll, t.industry_branches, self.years))
+        return panel.stack_panel(panel.prices_from_cells(self.price_cells, t.food_categories, self.years),
+                                 panel.wages_from_cells(panel.measure_of(self.measure_cells),
+                                                        t.industry_branches, self.years))
 
     @property
     def first_year(self) -> Column:

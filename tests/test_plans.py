@@ -7,8 +7,9 @@ import re
 
 import pytest
 
+from panelwise.operators import panel
 from panelwise.plans import queries
-from panelwise.plans.study import Study
+from panelwise.sources.tables import load_tables
 
 # Jobs that fold Unicode names run one vectorised pandas UDF over a small label column.
 FOLDING = {"purchasing_power_loose", "category_name_conflicts"}
@@ -69,10 +70,11 @@ def test_plan_has_no_cartesian_product_and_no_row_udf(spark, data_dir, capsys, n
 
 
 def test_fact_scans_read_only_needed_columns(spark, data_dir, capsys):
-    text = plan_text(Study.load(spark, f"{data_dir}/sf0.001").build_primary(), capsys)
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", text)
-    payroll_scans = [s for s in schemas if "payroll_year" in s and "value" in s]
-    assert payroll_scans and all("reported_at" not in s and "payroll_id" not in s for s in payroll_scans)
-    assert "EqualTo(value_type_code,5958)" in text
-    price_scans = [s for s in schemas if "category_code" in s]
-    assert price_scans and all("price_id" not in s and "reported_at" not in s for s in price_scans)
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    for cells, needed in ((panel.price_cells(t.food_prices), {"value", "category_code", "date_from"}),
+                          (panel.measure_cells(t.payroll), {"value", "value_type_code", "calculation_code",
+                                                            "industry_branch_code", "payroll_year"})):
+        text = plan_text(cells, capsys)
+        schema = re.search(r"ReadSchema: struct<(.*)>", text).group(1)
+        assert set(re.findall(r"(\w+):", schema)) == needed
+        assert "partial_sum" in text  # aggregated in each scan task before the shuffle
