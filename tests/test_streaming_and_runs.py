@@ -106,3 +106,12 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     again = upsert.merge_batch(spark, scratch_dir, "two", rest_p, rest_w, t.food_categories, t.industry_branches)
     assert diff_rows([tuple(r) for r in again.collect()], want) is None
     assert upsert.current_version(spark, scratch_dir) == 1
+
+
+def test_full_run_rerun_replaces_output(spark, data_dir, scratch_dir):
+    root, out = f"{data_dir}/sf0.001", f"{scratch_dir}/s"
+    first = sorted(tuple(r) for r in runs.run_study(spark, root, out).collect())
+    second = sorted(tuple(r) for r in runs.run_study(spark, root, out).collect())
+    assert first == second
+    stored = spark.read.parquet(f"{out}/results/wage_trend")
+    assert stored.count() == dict(first)["wage_trend"]
