@@ -87,11 +87,6 @@ def ratio_units(a: Column | str, b: Column | str, scale: int, in_scale: int = 2)
     return half_up_div(num.cast("decimal(38,0)"), unscaled(b, in_scale))
 
 
-def ratio_double(a: Column | str, b: Column | str, scale: int, in_scale: int = 2) -> Column:
-    """``a / b`` rounded half away from zero to ``scale`` places, as ``double``."""
-    return to_double(ratio_units(a, b, scale, in_scale), scale)
-
-
 RATIO_SCALE = 12
 
 
@@ -110,8 +105,3 @@ def mean_fine_ratio_pct(total: Column | str, count: Column | str, places: int) -
     # total / (count * 10^(12 - 2 - places)).
     den = _col(count).cast("decimal(38,0)") * F.lit(10 ** (RATIO_SCALE - 2 - places))
     return to_double(half_up_div(_col(total).cast("decimal(38,0)"), den), places)
-
-
-def round_double(c: Column | str, places: int) -> Column:
-    """Round a decimal column half away from zero to ``places`` and return a ``double``."""
-    return F.round(_col(c), places).cast("double")

@@ -48,9 +48,11 @@ def secondary_final_build(spark: SparkSession, root: str, out: str | None = None
 
 def primary_panel_checks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the primary panel, then check its invariants on the stored rows."""
-    stored = primary_final_build(spark, root, out)
-    t = load_tables(spark, root)
-    return quality.primary_panel_checks(stored, panel.common_years(t.food_prices, t.payroll))
+    study = Study.load(spark, root)
+    plan = study.build_primary()
+    out = out or fresh_location(spark, PRIMARY_TABLE)
+    store(plan, out)
+    return quality.primary_panel_checks(read_stored(spark, out, plan), study.years)
 
 
 # ------------------------------------------------------------ validated loads
