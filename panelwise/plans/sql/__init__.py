@@ -1,10 +1,10 @@
-"""Reference SQL for the named queries, one ``<query>.sql`` file each.
+"""Plain-SQL statements of what the named queries return, one ``<query>.sql`` file each.
 
 Each file states in plain SQL what its query returns, over the source tables
 registered as views under their own names.  The tests run these statements in
 DuckDB, an engine independent of Spark, and compare the results with the
 Spark jobs.  Division guards (``NULLIF``) and integer half-up rounding mirror
-the contracts of the jobs, since DuckDB's own division and rounding differ
+the definitions of the jobs, since DuckDB's own division and rounding differ
 from exact decimal arithmetic.
 """
 
@@ -19,7 +19,7 @@ def load(name: str) -> str:
 
 
 def load_all() -> dict[str, str]:
-    """Every reference statement, keyed by query name."""
+    """Every statement, keyed by query name."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

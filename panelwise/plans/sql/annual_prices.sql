@@ -1,4 +1,4 @@
--- Reference statement for annual_prices; tables are registered as views under their own names.
+-- What annual_prices returns, in plain SQL over the source tables registered as views under their own names.
 WITH years AS (
     SELECT DISTINCT CAST(year(date_from) AS INTEGER) AS year_id FROM food_prices
     INTERSECT

@@ -1,4 +1,4 @@
--- Reference statement for country_growth_correlation; tables are registered as views under their own names.
+-- What country_growth_correlation returns, in plain SQL over the source tables registered as views under their own names.
 WITH gdp_levels AS (
     SELECT country, year, max(gdp) AS gdp FROM economies WHERE gdp IS NOT NULL GROUP BY 1, 2
 ),

@@ -1,4 +1,4 @@
--- Reference statement for employee_counts; tables are registered as views under their own names.
+-- What employee_counts returns, in plain SQL over the source tables registered as views under their own names.
 SELECT industry, year,
        CAST(CAST((CASE WHEN (n) = 0 THEN NULL ELSE sign(s * 10) * ((2 * abs(s * 10) + (n)) // (2 * (n))) END) AS DECIMAL(18,0)) * 0.001 AS DECIMAL(18,3)) AS employees_k, n AS n_reports
 FROM (SELECT i.name AS industry, p.payroll_year AS year,

@@ -1,4 +1,4 @@
--- Reference statement for fte_wage_premium; tables are registered as views under their own names.
+-- What fte_wage_premium returns, in plain SQL over the source tables registered as views under their own names.
 WITH c AS (SELECT i.name AS industry, p.payroll_year AS year, p.calculation_code AS calc,
              CAST(sum(p.value) * 100 AS HUGEINT) AS s, count(p.value) AS n
       FROM payroll p JOIN industry_branches i ON p.industry_branch_code = i.code

@@ -1,4 +1,4 @@
--- Reference statement for gdp_per_capita_growth; tables are registered as views under their own names.
+-- What gdp_per_capita_growth returns, in plain SQL over the source tables registered as views under their own names.
 WITH best AS (
     SELECT country, year, arg_max(gdp, (gdp, population)) AS gdp, arg_max(population, (gdp, population)) AS population
     FROM economies WHERE gdp IS NOT NULL AND population > 0 GROUP BY 1, 2

@@ -1,4 +1,4 @@
--- Reference statement for late_quote_effect; tables are registered as views under their own names.
+-- What late_quote_effect returns, in plain SQL over the source tables registered as views under their own names.
 WITH q AS (
     SELECT c.name AS food_category, CAST(year(p.date_from) AS INTEGER) AS year, p.value,
            p.reported_at >= make_timestamp(CAST(year(p.date_from) AS BIGINT) + 1, 2, 1, 0, 0, 0) AS late

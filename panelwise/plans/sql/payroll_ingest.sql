@@ -1,4 +1,4 @@
--- Reference statement for payroll_ingest; tables are registered as views under their own names.
+-- What payroll_ingest returns, in plain SQL over the source tables registered as views under their own names.
 SELECT DISTINCT * FROM payroll
 WHERE value >= 0
   AND (industry_branch_code IS NULL OR industry_branch_code IN (SELECT code FROM industry_branches))

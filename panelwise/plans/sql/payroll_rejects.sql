@@ -1,4 +1,4 @@
--- Reference statement for payroll_rejects; tables are registered as views under their own names.
+-- What payroll_rejects returns, in plain SQL over the source tables registered as views under their own names.
 SELECT DISTINCT payroll_id,
        CASE WHEN value IS NULL THEN 'null_value'
             WHEN value < 0 THEN 'negative_value'

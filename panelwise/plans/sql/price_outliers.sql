@@ -1,4 +1,4 @@
--- Reference statement for price_outliers; tables are registered as views under their own names.
+-- What price_outliers returns, in plain SQL over the source tables registered as views under their own names.
 WITH q AS (
     SELECT p.price_id, c.name AS food_category, CAST(year(p.date_from) AS INTEGER) AS year, p.value
     FROM food_prices p JOIN food_categories c ON p.category_code = c.code

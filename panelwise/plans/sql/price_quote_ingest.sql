@@ -1,4 +1,4 @@
--- Reference statement for price_quote_ingest; tables are registered as views under their own names.
+-- What price_quote_ingest returns, in plain SQL over the source tables registered as views under their own names.
 SELECT DISTINCT price_id, value, category_code, date_from, date_to, region_code, reported_at,
        CAST(year(date_from) AS INTEGER) AS year
 FROM food_prices

@@ -1,4 +1,4 @@
--- Reference statement for price_quote_rejects; tables are registered as views under their own names.
+-- What price_quote_rejects returns, in plain SQL over the source tables registered as views under their own names.
 SELECT DISTINCT price_id,
        CASE WHEN value IS NULL THEN 'null_value'
             WHEN value <= 0 THEN 'non_positive_value'

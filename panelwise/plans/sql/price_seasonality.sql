@@ -1,4 +1,4 @@
--- Reference statement for price_seasonality; tables are registered as views under their own names.
+-- What price_seasonality returns, in plain SQL over the source tables registered as views under their own names.
 WITH m AS (
     SELECT c.name AS food_category, CAST(year(p.date_from) AS INTEGER) AS year, CAST(month(p.date_from) AS INTEGER) AS month,
            CAST(sum(p.value) * 100 AS HUGEINT) AS s, count(p.value) AS n

@@ -1,4 +1,4 @@
--- Reference statement for quarter_over_quarter_wages; tables are registered as views under their own names.
+-- What quarter_over_quarter_wages returns, in plain SQL over the source tables registered as views under their own names.
 WITH q AS (
     SELECT industry, year, quarter, CAST((CASE WHEN (100 * n) = 0 THEN NULL ELSE sign(s) * ((2 * abs(s) + (100 * n)) // (2 * (100 * n))) END) AS DECIMAL(18,0)) AS avg_wages
     FROM (SELECT i.name AS industry, p.payroll_year AS year, p.payroll_quarter AS quarter,

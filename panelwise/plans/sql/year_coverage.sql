@@ -1,4 +1,4 @@
--- Reference statement for year_coverage; tables are registered as views under their own names.
+-- What year_coverage returns, in plain SQL over the source tables registered as views under their own names.
 WITH q AS (SELECT CAST(year(date_from) AS INTEGER) AS year, count(*) AS n FROM food_prices GROUP BY 1),
 w AS (SELECT payroll_year AS year, count(*) AS n FROM payroll GROUP BY 1),
 g AS (SELECT year, count(gdp) AS n FROM economies GROUP BY 1),

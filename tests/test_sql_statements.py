@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables."""
+"""Each job against its plain-SQL statement, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def duck_rows(root: str, sql: str) -> list:
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, scratch_dir, name, scale):
+def test_job_matches_sql_statement(spark, data_dir, scratch_dir, name, scale):
     root = f"{data_dir}/{scale}"
     if name in STORED:
         df = STORED[name](spark, root, f"{scratch_dir}/{name}")
