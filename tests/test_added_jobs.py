@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python over the fixture panel."""
+"""Jobs without a SQL statement, checked against brute-force Python over the fixture panel."""
 
 from __future__ import annotations
 

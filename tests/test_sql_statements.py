@@ -11,7 +11,7 @@ from panelwise.sources.tables import SCHEMAS, table_path
 
 from .compare import diff_rows
 
-REFERENCE = load_all()
+STATEMENTS = load_all()
 STORED = {
     "primary_final_build": runs.primary_final_build,
     "secondary_final_build": runs.secondary_final_build,
@@ -29,7 +29,7 @@ def duck_rows(root: str, sql: str) -> list:
     return [tuple(r) for r in con.sql(sql).fetchall()]
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql_statement(spark, data_dir, scratch_dir, name, scale):
     root = f"{data_dir}/{scale}"
@@ -40,6 +40,6 @@ def test_job_matches_sql_statement(spark, data_dir, scratch_dir, name, scale):
     else:
         df = getattr(queries, name)(spark, root)
     got = [tuple(r) for r in df.collect()]
-    want = duck_rows(root, REFERENCE[name])
+    want = duck_rows(root, STATEMENTS[name])
     problem = diff_rows(got, want)
     assert problem is None, f"{name} at {scale}: {problem}"
