@@ -1,0 +1 @@
+"""Column expressions: exact decimal arithmetic and Unicode name folding."""

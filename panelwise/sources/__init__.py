@@ -1,0 +1 @@
+"""Source tables with declared schemas, and sinks for stored results."""
