@@ -312,3 +312,33 @@ def price_cagr(prices: DataFrame) -> DataFrame:
                        F.col("l.y").alias("last_year"), F.col("l.p").alias("last_price"),
                        years.alias("years"),
                        F.when(years > 0, F.round(growth * 100, 2)).alias("cagr_pct"))
+
+
+def regional_basket_cost(regional: DataFrame, basket: DataFrame, prices: DataFrame, years: DataFrame,
+                         price_regions: DataFrame) -> DataFrame:
+    """The national fixed basket priced at each region's mean prices, per common year.
+
+    ``regional`` holds mean prices per region, category and year; ``basket`` the
+    rows of :func:`basket_cost`; ``prices`` the annual price rows that define the
+    basket's members.  A region-year is listed when the region has a price for
+    every basket item that year.  ``relative_pct`` = regional cost / national
+    cost * 100, 2 places.
+    """
+    n_years = years.agg(F.count(F.lit(1))).scalar()
+    members = (prices.where(F.col("avg_price").isNotNull())
+               .groupBy("food_category").agg(F.countDistinct("year_id").alias("ny"))
+               .where(F.col("ny") == n_years).select("food_category"))
+    n_items = members.agg(F.count(F.lit(1))).scalar()
+    rows = (regional.where(F.col("region_code").isNotNull() & F.col("avg_price").isNotNull())
+            .withColumnRenamed("year", "year_id")
+            .join(F.broadcast(years.select("year_id")), "year_id", "left_semi")
+            .join(members, "food_category", "left_semi"))
+    cost = (rows.groupBy("region_code", "year_id")
+            .agg(F.count(F.lit(1)).alias("n_items"), F.sum("avg_price").alias("cost"))
+            .where(F.col("n_items") == n_items))
+    names = price_regions.select("region_code", F.col("name").alias("region_name"))
+    national = basket.select("year_id", F.col("basket_cost").alias("national_cost"))
+    return (cost.join(national, "year_id").join(names, "region_code", "left")
+            .select("region_code", "region_name", "year_id", "n_items",
+                    F.col("cost").cast("decimal(20,2)").alias("basket_cost"),
+                    to_double(ratio_units(F.col("cost"), F.col("national_cost"), 4, 2), 2).alias("relative_pct")))

@@ -281,6 +281,15 @@ def price_cagr(spark: SparkSession, root: str) -> DataFrame:
     return panel_stats.price_cagr(Study.load(spark, root).prices)
 
 
+def regional_basket_cost(spark: SparkSession, root: str) -> DataFrame:
+    """The national fixed food basket priced in each region, relative to its national cost."""
+    s = Study.load(spark, root)
+    t = s.tables
+    regional = quotes.regional_annual_prices(t.food_prices, t.food_categories)
+    return panel_stats.regional_basket_cost(regional, panel_stats.basket_cost(s.prices, s.years), s.prices,
+                                            s.years, t.price_regions)
+
+
 # ------------------------------------------------------------ quotes
 
 def regional_annual_prices(spark: SparkSession, root: str) -> DataFrame:
