@@ -162,18 +162,22 @@ def _covers(rank: Column) -> Column:
     return (F.col("cum") - F.col("c") < rank) & (F.col("cum") >= rank)
 
 
-def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact median of ``value`` per ``keys`` (mean of the two middle values for an even count).
+def histogram(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Count of each distinct non-null ``value`` per ``keys`` (column ``c``); aggregated map-side first."""
+    return values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+
+
+def median_of_histogram(hist: DataFrame, keys: list[str], value: str, count: str = "c") -> DataFrame:
+    """Exact median per ``keys`` from a histogram of ``value`` with multiplicities ``count``.
 
-    Values are first counted per distinct value, so the ordered window runs over
-    a histogram whose size is bounded by the distinct values of a group, not by
-    its rows; a hot group is pre-aggregated map-side.  Returns keys, ``n`` and
-    ``median`` (a decimal with one more place than ``value``).
+    The mean of the two middle values for an even total.  The ordered window
+    runs over distinct values, so a group's work is bounded by its distinct
+    values, not its rows.  Returns keys, ``n`` and ``median`` (one more place
+    than ``value``).
     """
-    hist = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(*keys, value, "c", F.sum("c").over(w).alias("cum"),
-                      F.sum("c").over(Window.partitionBy(*keys)).alias("n"))
+    cum = hist.select(*keys, value, F.col(count).alias("c"), F.sum(count).over(w).alias("cum"),
+                      F.sum(count).over(Window.partitionBy(*keys)).alias("n"))
     lo_rank = F.floor((F.col("n") + 1) / 2)
     hi_rank = F.floor(F.col("n") / 2) + 1
     picked = cum.where(_covers(lo_rank) | _covers(hi_rank))
@@ -183,24 +187,34 @@ def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     return agg.select(*keys, "n", ((F.col("lo") + F.col("hi")) / 2).alias("median"))
 
 
+def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per ``keys`` (see :func:`median_of_histogram`)."""
+    return median_of_histogram(histogram(values, keys, value), keys, value)
+
+
 def price_outliers(food_prices: DataFrame, food_categories: DataFrame, threshold: int = 10,
                    max_broadcast_names: int = 100_000) -> DataFrame:
     """Quotes whose distance from the group median exceeds ``threshold`` median absolute deviations.
 
-    Groups are (category name, year).  Medians are exact (see :func:`exact_median`).
-    The per-group statistics have at most one row per category name and year;
-    after checking that the category dimension has at most
-    ``max_broadcast_names`` rows they are broadcast back to the quotes, so the
-    quotes are never shuffled by a (possibly hot) category.  Beyond that bound
-    Spark joins them normally and adaptive execution splits skewed keys.
+    Groups are (category name, year).  Both medians are exact and come from one
+    histogram of the group's values: the deviations' histogram is the value
+    histogram with each distinct value replaced by its distance from the
+    median.  The quotes are therefore read twice, once for the histogram and
+    once to pick the outlier rows.  The per-group statistics have at most one
+    row per category name and year; after checking that the category dimension
+    has at most ``max_broadcast_names`` rows they are broadcast back to the
+    quotes, so the quotes are never shuffled by a (possibly hot) category.
     """
     hint = F.broadcast if food_categories.count() <= max_broadcast_names else (lambda df: df)
     q = named_quotes(food_prices, food_categories).select(
         "price_id", "food_category", quote_year().alias("year"), "value")
     keys = ["food_category", "year"]
-    med = exact_median(q, keys, "value").select(*keys, F.col("median").alias("m"))
-    dev = q.join(hint(med), keys).select(*keys, F.abs(F.col("value") - F.col("m")).alias("d"))
-    mad = exact_median(dev, keys, "d").select(*keys, F.col("median").alias("mad"))
+    hist = histogram(q, keys, "value")
+    med = median_of_histogram(hist, keys, "value").select(*keys, F.col("median").alias("m"))
+    dev = (hist.join(hint(med), keys)
+           .groupBy(*keys, F.abs(F.col("value") - F.col("m")).alias("d"))
+           .agg(F.sum("c").alias("c")))
+    mad = median_of_histogram(dev, keys, "d").select(*keys, F.col("median").alias("mad"))
     stats = med.join(mad, keys).where(F.col("mad") > 0)
     scored = (q.join(hint(stats), keys)
               .select("price_id", "food_category", "year", "value", "m", "mad",
