@@ -130,18 +130,20 @@ def price_trend_summary(prices: DataFrame) -> DataFrame:
 
 
 def price_moves_top_k(index: DataFrame, k: int = 3) -> DataFrame:
-    """Per year, the ``k`` largest rises and the ``k`` largest falls of the yearly price index."""
+    """Per year, the ``k`` largest rises and the ``k`` largest falls of the yearly price index.
+
+    Each direction filters its own ``row_number() <= k``, which Spark runs as a
+    group limit: every task keeps at most ``k`` rows per year before the shuffle.
+    """
     rows = index.where(F.col("index_pct").isNotNull()).select("year_id", "food_category", "index_pct")
-    rise = Window.partitionBy("year_id").orderBy(F.col("index_pct").desc(), "food_category")
-    fall = Window.partitionBy("year_id").orderBy(F.col("index_pct").asc(), "food_category")
-    ranked = rows.select("*", F.row_number().over(rise).alias("r_rise"),
-                         F.row_number().over(fall).alias("r_fall"))
-    both = ranked.select("year_id", "food_category", "index_pct", F.explode(F.array(
-        F.struct(F.lit("rise").alias("direction"), F.col("r_rise").alias("rank")),
-        F.struct(F.lit("fall").alias("direction"), F.col("r_fall").alias("rank")))).alias("m"))
-    return (both.where(F.col("m.rank") <= k)
-            .select("year_id", "m.direction", F.col("m.rank").cast("int").alias("rank"),
-                    "food_category", "index_pct"))
+    out = None
+    for direction, order in (("rise", F.col("index_pct").desc()), ("fall", F.col("index_pct").asc())):
+        w = Window.partitionBy("year_id").orderBy(order, "food_category")
+        top = (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+               .select("year_id", F.lit(direction).alias("direction"), F.col("rank").cast("int").alias("rank"),
+                       "food_category", "index_pct"))
+        out = top if out is None else out.unionByName(top)
+    return out
 
 
 def price_volatility(index: DataFrame) -> DataFrame:
