@@ -57,28 +57,45 @@ def primary_panel_checks(spark: SparkSession, root: str, out: str | None = None)
 
 # ------------------------------------------------------------ validated loads
 
+def _validated_load(reasons: DataFrame, id_col: str, year_col: str, columns: list[str], out: str) -> DataFrame:
+    """Write every row once under ``out/rows``, valid and quarantined side by side, in one pass.
+
+    Rows are deduplicated by id (copies collapse map-side), tagged with a
+    ``status`` and range-partitioned by (year, id) so each write task covers one
+    or two year folders.  ``out/rows/status=valid`` holds the valid rows by year;
+    ``out/rows/status=quarantine`` the rejected rows with their ``reason``.  The
+    write replaces the partitions it touches, so a rerun or a restart after a
+    stop adds nothing twice.
+    """
+    tagged = (reasons.dropDuplicates([id_col])
+              .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")))
+    store(tagged.repartitionByRange(year_col, id_col), f"{out}/rows", partition_by=["status", year_col])
+    valid = tagged.where(F.col("status") == "valid").select(*dict.fromkeys([*columns, year_col]))
+    return read_stored(reasons.sparkSession, f"{out}/rows/status=valid", valid).select(*columns)
+
+
+def quarantine(spark: SparkSession, out: str, id_col: str) -> DataFrame:
+    """The rejected rows of a validated load at ``out``: id and the first rule each breaks."""
+    return spark.read.parquet(f"{out}/rows/status=quarantine").select(id_col, "reason")
+
+
 def ingest_price_quotes(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Load quotes with the declared schema; valid rows to ``out/valid`` by year, rejects to ``out/quarantine``.
+    """Load quotes with the declared schema; valid rows by year and the quarantine, in one pass.
 
-    Both sides are complete rewrites (dynamic partition overwrite for the valid
-    table), so a rerun or a restart after a stop adds nothing twice.  After the
-    deduplication the valid rows are range-partitioned by (year, price_id), so
-    each write task covers one or two year folders instead of all of them.
+    See :func:`_validated_load` for the layout.  Returns the valid quotes, each
+    price_id once, columns unchanged plus ``year``.
     """
     t = load_tables(spark, root)
-    valid = quality.valid_price_quotes(t.food_prices, t.food_categories)
-    store(quality.price_quote_rejects(t.food_prices, t.food_categories), f"{out}/quarantine")
-    store(valid.repartitionByRange("year", "price_id"), f"{out}/valid", partition_by=["year"])
-    return read_stored(spark, f"{out}/valid", valid)
+    reasons = quality.price_quote_reasons(t.food_prices, t.food_categories).withColumn(
+        "year", panel.quote_year())
+    return _validated_load(reasons, "price_id", "year", [*t.food_prices.columns, "year"], out)
 
 
 def ingest_payroll(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Load payroll reports; valid rows to ``out/valid`` by payroll_year, rejects to ``out/quarantine``."""
+    """Load payroll reports; valid rows by payroll_year and the quarantine, in one pass."""
     t = load_tables(spark, root)
-    valid = quality.valid_payroll(t.payroll, t.industry_branches)
-    store(quality.payroll_rejects(t.payroll, t.industry_branches), f"{out}/quarantine")
-    store(valid.repartitionByRange("payroll_year", "payroll_id"), f"{out}/valid", partition_by=["payroll_year"])
-    return read_stored(spark, f"{out}/valid", valid).select(*valid.columns)
+    reasons = quality.payroll_reasons(t.payroll, t.industry_branches)
+    return _validated_load(reasons, "payroll_id", "payroll_year", list(t.payroll.columns), out)
 
 
 def price_quote_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

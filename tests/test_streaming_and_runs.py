@@ -69,6 +69,8 @@ def test_ingest_and_rejects_partition_every_id(spark, data_dir, scratch_dir):
     n_valid = valid.count()
     assert n_valid + rejects.count() == ids.count()
     assert set(valid.columns) == {*t.food_prices.columns, "year"}
+    stored = [tuple(r) for r in runs.quarantine(spark, f"{scratch_dir}/q", "price_id").collect()]
+    assert diff_rows(stored, [tuple(r) for r in rejects.collect()]) is None
     again = runs.ingest_price_quotes(spark, root, f"{scratch_dir}/q")
     assert again.count() == n_valid
 
