@@ -117,3 +117,31 @@ def test_full_run_rerun_replaces_output(spark, data_dir, scratch_dir):
     assert first == second
     stored = spark.read.parquet(f"{out}/results/wage_trend")
     assert stored.count() == dict(first)["wage_trend"]
+
+
+def test_late_quote_alerts_fire_only_when_the_mean_moves(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from panelwise.plans import streams
+    from panelwise.sources.tables import SCHEMAS
+
+    def quote(pid, code, value, reported):
+        return (pid, Decimal(value), code, dt.datetime(2006, 6, 12), dt.datetime(2006, 6, 18), None, reported)
+
+    on_time = dt.datetime(2006, 6, 20)
+    late = dt.datetime(2007, 3, 1)
+    batches = [
+        [quote(1, 1, "10.00", on_time), quote(2, 2, "20.00", on_time), quote(3, 2, "20.00", on_time)],
+        [quote(4, 1, "12.00", late)],            # moves milk 2006 from 10.00 to 11.00
+        [quote(5, 2, "20.00", late)],            # bread stays at 20.00: late, but no move
+    ]
+    for i, rows in enumerate(batches):
+        # a few hand-made rows per arrival, written as one file so each arrival is one micro-batch
+        store(spark.createDataFrame(rows, SCHEMAS["food_prices"]).coalesce(1), f"{scratch_dir}/in/b{i}")
+    t = fixtures.tables(spark)
+    alerts = streams.late_quote_alerts(spark, f"{scratch_dir}/in/b*", t.food_categories,
+                                       out=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/ck").collect()
+    got = [(r.batch_id, r.food_category, r.year, str(r.prev_avg_price), str(r.avg_price), r.new_late_quotes)
+           for r in alerts]
+    assert got == [(1, fixtures.CATEGORIES[0][1], 2006, "10.00", "11.00", 1)]
