@@ -3,9 +3,8 @@
 The stream keeps one entry of state per distinct text, without expiry and on disk
 (RocksDB): the text's digest, how many rows had it, and of the row that stays its
 identifier and the place of its content (file and row).  No text is held in the
-state.  A digest seen more than once is a hit; the content of the row that stays
-is then fetched from its place and compared in full with every other row of the
-group.  Texts that share a digest without being equal are grouped by their whole
+state.  A digest seen more than once is a hit; the texts of its rows are then read
+from the table again and compared in full.  Texts that share a digest without being equal are grouped by their whole
 text instead, so the result never depends on the digest.
 
 The state lives in the stream's checkpoint folder.  A later call with the same
@@ -76,12 +75,11 @@ def exact_duplicates(spark: SparkSession, path: str, id_column: str = "doc_id",
                           .select("key.digest", F.col("value.count").alias("copies"), F.col("value.max").alias("stays")),
                           "duplicate-groups")
 
-    hits = groups.where("copies > 1").select("digest", "stays")
-    first = (rows.join(hits.select("stays"), F.col("place") == F.col("stays"), "left_semi")
-             .select("digest", F.col("body").alias("first_body")))
-    differing = (rows.join(hits, "digest").where(F.col("place") != F.col("stays")).select("digest", "body")
-                 .join(first, "digest").where(F.col("body") != F.col("first_body")).select("digest").distinct())
-    clashes = keep(differing, "digest-clashes")
+    # The key changes its form after the join, so that one very large group is joined and reduced in several tasks.
+    hits = groups.where("copies > 1").select("digest")
+    compared = (rows.select("digest", "body").join(hits, "digest").groupBy(F.hex("digest").alias("known"))
+                .agg(F.min("body").alias("low"), F.max("body").alias("high")))
+    clashes = keep(compared.where("low != high").select(F.unhex("known").alias("digest")), "digest-clashes")
     plain = rows.select("digest", "place", F.sha2("body", 256).alias("text_sha256"))
     found = plain.join(groups, "digest")
     if not clashes.isEmpty():
