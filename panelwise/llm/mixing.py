@@ -126,10 +126,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
         "copies": taken, "taken": taken * F.col("size"), "finish": tick(0) / TICKS})
 
 
-def mixed_stream(docs: DataFrame, **options) -> DataFrame:
+def mixed_stream(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source",
+                 size: Column | None = None, **options) -> DataFrame:
     """The mixture itself: each row of ``docs`` as often as it is taken, in order of virtual finish time."""
-    mixed = mix_sources(docs.select(whole_row(docs), "*"), **options)
-    lap = F.col("source_size") / F.col("target")
-    rows = mixed.select("row", F.posexplode(F.array_repeat(F.struct("finish", lap.alias("lap")), F.col("copies"))))
-    return (rows.orderBy(F.col("col.finish") + F.col("pos") * F.coalesce(F.col("col.lap"), F.lit(0.0)))
-            .select(*[F.col(f"row.`{c}`") for c in docs.columns]))
+    packed = docs.select(whole_row(docs).alias("document"), F.col(id_column).alias("id"),
+                         F.col(source_column).alias("source"), (word_count("text") if size is None else size).alias("size"))
+    mixed = mix_sources(packed, id_column="id", size=F.col("size"), **options)
+    lap = F.coalesce(F.try_divide("source_size", "target"), F.lit(0.0))
+    times = F.transform(F.sequence(F.lit(1), "copies"), lambda copy: F.col("finish") + (copy - 1) * lap)
+    rows = mixed.where("copies > 0").select("document", F.explode(times).alias("time"))
+    return rows.orderBy("time").select(*[F.col(f"document.`{c}`") for c in docs.columns])
