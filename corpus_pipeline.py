@@ -6,8 +6,8 @@ into shards.  Each stage reads what its predecessor stored, so a failed run can
 taken up at the stage that failed.
 
 A document whose source is to weigh more than its size is taken twice, so rows may
-repeat after mixing.  Documents without an id can't be named by a decision about near
-copies or benchmark items and stay.
+repeat after mixing.  The filtering stages decide by id: documents that share an id go
+together, and documents without one stay.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm import decontamination, mixing, quality, queries, sharding, simhash
+from panelwise.llm import decontamination, mixing, queries, sharding, simhash
 from panelwise.llm.frames import keep, read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score reaches the bar."""
-    scored = quality.score_quality(docs.select(F.struct("*").alias("document"), "text"), queries.quality_model(spark, docs, root))
-    return scored.where(F.col("score") >= queries.GOOD_ENOUGH).select("document.*")
+    return docs.join(queries.poor_documents(spark, docs, root), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -82,23 +82,24 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality score of every document, learned from four fifths of the labelled ones."""
-    table = keep(quality.described(read(spark, root, "documents")), "statistics")
-    model = quality.fit_quality(_labelled(table, read(spark, root, "labels")), table.columns[1:])
-    return table.select("doc_id", held_out(5, 0).alias("held_out"), model.score().alias("score")).withColumn(
-        "predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
+def _quality_scores(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """doc_id and score of ``docs``, learned from the labelled ones; each text is read once."""
+    table = keep(quality.described(docs), "statistics")
+    known = read(spark, root, "labels").where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    labelled = keep(table.join(known, "doc_id").drop("doc_id"), "labelled-statistics")
+    return table.select("doc_id", quality.fit_quality(labelled, table.columns[1:]).score().alias("score"))
 
 
-def _labelled(table: DataFrame, labels: DataFrame) -> DataFrame:
-    known = labels.where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
-    return keep(table.join(known, "doc_id").drop("doc_id"), "labelled-statistics")
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    scores = _quality_scores(spark, read(spark, root, "documents"), root)
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> quality.QualityModel:
-    """The model of :func:`document_quality`, fitted on the labelled ones among ``docs``."""
-    table = keep(quality.described(docs), "statistics")
-    return quality.fit_quality(_labelled(table, read(spark, root, "labels")), table.columns[1:])
+def poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The ids among ``docs`` whose quality score is under the bar."""
+    return keep(_quality_scores(spark, docs, root).where(F.col("score") < GOOD_ENOUGH).select("doc_id").distinct(), "poor")
 
 
 def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
