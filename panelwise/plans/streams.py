@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.sources.sinks import fresh_location
-from panelwise.sources.tables import load_tables
+from panelwise.sources.tables import load_tables, table_pattern
 from panelwise.streaming import annual
 
 
@@ -22,20 +22,20 @@ def _locations(spark: SparkSession, name: str, out: str | None, checkpoint: str
 
 
 def annual_prices_stream(spark: SparkSession, root: str, out: str | None = None,
-                         checkpoint: str | None = None, glob: str = "food_prices.parquet") -> DataFrame:
+                         checkpoint: str | None = None, glob: str | None = None) -> DataFrame:
     """Mean price per category name and year, kept current while quote files arrive in ``root``."""
     out, checkpoint = _locations(spark, "annual_prices_stream", out, checkpoint)
-    q = annual.start_annual_prices(spark, root, load_tables(spark, root).food_categories, out, checkpoint,
+    q = annual.start_annual_prices(spark, table_pattern(root, "food_prices"), load_tables(spark, root).food_categories, out, checkpoint,
                                    glob=glob)
     q.awaitTermination()
     return spark.read.parquet(out)
 
 
 def annual_wages_stream(spark: SparkSession, root: str, out: str | None = None,
-                        checkpoint: str | None = None, glob: str = "payroll.parquet") -> DataFrame:
+                        checkpoint: str | None = None, glob: str | None = None) -> DataFrame:
     """Mean wage per industry name and year, kept current while payroll files arrive in ``root``."""
     out, checkpoint = _locations(spark, "annual_wages_stream", out, checkpoint)
-    q = annual.start_annual_wages(spark, root, load_tables(spark, root).industry_branches, out, checkpoint,
+    q = annual.start_annual_wages(spark, table_pattern(root, "payroll"), load_tables(spark, root).industry_branches, out, checkpoint,
                                   glob=glob)
     q.awaitTermination()
     return spark.read.parquet(out)

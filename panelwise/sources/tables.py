@@ -77,6 +77,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A path pattern for table ``name`` that a stream can read, be the table one file or a folder of files."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
