@@ -106,11 +106,10 @@ def measure_of(cells: DataFrame, value_type: int = AVERAGE_WAGE,
             .select("industry_branch_code", "payroll_year", "value_sum", "value_n", "n_rows"))
 
 
-def common_years_of(price_cells_df: DataFrame, measure_cells_df: DataFrame) -> DataFrame:
-    """Common years from cells that cover every raw row (see :func:`common_years`)."""
-    p = price_cells_df.select(F.col("year").alias("year_id")).distinct()
+def common_years_of(priced_years: DataFrame, measure_cells_df: DataFrame) -> DataFrame:
+    """Common years from the years with quotes and payroll cells that cover every report (see :func:`common_years`)."""
     w = measure_cells_df.select(F.col("payroll_year").alias("year_id")).distinct()
-    return p.join(F.broadcast(w), "year_id", "left_semi")
+    return priced_years.join(F.broadcast(w), "year_id", "left_semi")
 
 
 def name_industries(cells: DataFrame, industry_branches: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def name_industries(cells: DataFrame, industry_branches: DataFrame) -> DataFrame
 
 def price_years(food_prices: DataFrame) -> DataFrame:
     """Distinct years of ``date_from`` over every quote (column ``year_id``)."""
-    return price_cells(food_prices).select(F.col("year").alias("year_id")).distinct()
+    return food_prices.select(quote_year().alias("year_id")).distinct()
 
 
 def payroll_years(payroll: DataFrame) -> DataFrame:

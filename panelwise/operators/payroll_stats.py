@@ -72,6 +72,22 @@ def fte_wage_premium(payroll: DataFrame, industry_branches: DataFrame) -> DataFr
                        change_pct("wage_fte", "wage_physical", WAGE_SCALE).alias("premium_pct"))
 
 
+def late_wage_effect(payroll: DataFrame, industry_branches: DataFrame) -> DataFrame:
+    """Per industry name and year: how reports that arrive from 1 May of the next year on shift the mean wage."""
+    closed = F.make_timestamp_ntz(F.col("payroll_year") + 1, F.lit(5), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    cells = _industry_cells(payroll.withColumn("late", F.col("reported_at") >= closed), industry_branches,
+                            AVERAGE_WAGE, PHYSICAL_PERSONS, "late")
+    on_time = ~F.col("late")
+    sums = cells.groupBy("industry", "year").agg(
+        F.sum("value_sum").alias("s_all"), F.sum("value_n").alias("n_reports"),
+        F.sum(F.when(on_time, F.col("value_sum"))).alias("s_on"),
+        F.sum(F.when(on_time, F.col("value_n")).otherwise(0)).alias("n_on"))
+    means = sums.select("industry", "year", "n_reports", (F.col("n_reports") - F.col("n_on")).alias("n_late"),
+                        mean_decimal("s_all", "n_reports", 2, WAGE_SCALE).alias("mean_all"),
+                        mean_decimal("s_on", "n_on", 2, WAGE_SCALE).alias("mean_on_time"))
+    return means.withColumn("shift", (F.col("mean_all") - F.col("mean_on_time")).cast("decimal(18,0)"))
+
+
 def employee_counts(payroll: DataFrame, industry_branches: DataFrame) -> DataFrame:
     """Mean number of employees (thousands of persons, 3 places) per industry and year."""
     cells = _industry_cells(payroll, industry_branches, EMPLOYEE_COUNT, PHYSICAL_PERSONS)
@@ -81,11 +97,16 @@ def employee_counts(payroll: DataFrame, industry_branches: DataFrame) -> DataFra
 
 def _wage_and_headcount(payroll: DataFrame, industry_branches: DataFrame) -> DataFrame:
     """Per industry and year, exact sums and counts of the mean wage and of the headcount."""
-    w = _industry_cells(payroll, industry_branches, AVERAGE_WAGE, PHYSICAL_PERSONS).select(
-        "industry", "year", F.col("value_sum").alias("sw"), F.col("value_n").alias("nw"))
-    e = _industry_cells(payroll, industry_branches, EMPLOYEE_COUNT, PHYSICAL_PERSONS).select(
-        "industry", "year", F.col("value_sum").alias("se"), F.col("value_n").alias("ne"))
-    return (w.join(e, ["industry", "year"])
+    def of(measure: int) -> Column:
+        return F.when(F.col("value_type_code") == measure, F.col("value"))
+
+    rows = payroll.where(F.col("value_type_code").isin(AVERAGE_WAGE, EMPLOYEE_COUNT)
+                         & (F.col("calculation_code") == PHYSICAL_PERSONS))
+    cells = rows.groupBy("industry_branch_code", "payroll_year").agg(
+        F.sum(of(AVERAGE_WAGE)).alias("sw"), F.count(of(AVERAGE_WAGE)).alias("nw"),
+        F.sum(of(EMPLOYEE_COUNT)).alias("se"), F.count(of(EMPLOYEE_COUNT)).alias("ne"))
+    return (name_industries(cells, industry_branches).groupBy("industry", F.col("payroll_year").alias("year"))
+            .agg(*[F.sum(c).alias(c) for c in ("sw", "nw", "se", "ne")])
             .where((F.col("nw") > 0) & (F.col("ne") > 0)))
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.numeric import half_up_div, to_double, unscaled
+from panelwise.functions.numeric import half_up_div, mean_decimal, to_double, unscaled
 from panelwise.functions.text import folded_starts_with_any, starts_with_any
+from panelwise.operators.panel import AVERAGE_WAGE, PHYSICAL_PERSONS
 
 # Name prefixes of the study's two foods: milk and bread.
 MILK_AND_BREAD = ("Mlék", "Chléb")
@@ -58,3 +59,20 @@ def purchasing_power_all_foods(prices: DataFrame, wages: DataFrame) -> DataFrame
     return (prices.join(mean_wage_by_year(wages), "year_id")
             .select("food_category", "year_id", "avg_price", "mean_wage",
                     F.when(F.col("avg_price") > 0, units_per_wage()).alias("units_per_wage")))
+
+
+def regional_purchasing_power(regional_payroll: DataFrame, price_regions: DataFrame, regional_prices: DataFrame) -> DataFrame:
+    """Packages of every food that a region's mean wage buys at its own prices, per year.
+
+    A region needs both a wage and a price in a year; national figures fill no gaps.
+    """
+    wages = (regional_payroll.where((F.col("value_type_code") == AVERAGE_WAGE) & (F.col("calculation_code") == PHYSICAL_PERSONS))
+             .groupBy("region_code", F.col("payroll_year").alias("year"))
+             .agg(F.sum("value").alias("value_sum"), F.count("value").alias("value_n"))
+             .where("value_n > 0")
+             .select("region_code", "year", mean_decimal("value_sum", "value_n", 2, 0).alias("avg_wage")))
+    regions = price_regions.select("region_code", F.col("name").alias("region_name"))
+    units = to_double(half_up_div(unscaled("avg_wage", 0) * F.lit(10 ** 4), unscaled("avg_price", 2)), 2)
+    return (regional_prices.where(F.col("avg_price").isNotNull()).join(wages, ["region_code", "year"]).join(regions, "region_code")
+            .select("region_code", "region_name", "food_category", "year", "avg_wage", "avg_price",
+                    F.when(F.col("avg_price") > 0, units).alias("units_per_wage")))

@@ -132,6 +132,28 @@ def late_quote_effect(food_prices: DataFrame, food_categories: DataFrame) -> Dat
                       (mean_all - mean_on).cast("decimal(18,2)").alias("shift"))
 
 
+def monthly_food_inflation(quotes: DataFrame, outliers: DataFrame) -> DataFrame:
+    """Per month: the mean change of food prices against the same month a year earlier, in percent (100: none).
+
+    Only like is compared with like: a cell is one category code in one region
+    (NULL = national quotes) and month, and counts where the cell a year earlier
+    has a price too.  Every code counts once, however many regions it has.  Quotes
+    whose ``price_id`` is among ``outliers`` are left out.
+    """
+    clean = quotes.join(outliers.select("price_id"), "price_id", "left_anti")
+    cells = (price_cells(clean, "region_code", F.month("date_from").alias("month"))
+             .select("category_code", "region_code", "year", "month",
+                     (F.col("value_sum").cast("double") / F.col("value_n")).alias("price")))
+    cell = Window.partitionBy("category_code", "region_code", "month").orderBy("year")
+    relatives = (cells.withColumn("ratio", F.when(F.lag("year").over(cell) == F.col("year") - 1,
+                                                  F.col("price") / F.lag("price").over(cell)))
+                 .where(F.col("ratio").isNotNull()))
+    by_code = relatives.groupBy("year", "month", "category_code").agg(F.avg("ratio").alias("ratio"),
+                                                                      F.count(F.lit(1)).alias("n"))
+    return by_code.groupBy("year", "month").agg(F.sum("n").alias("n_relatives"), F.count(F.lit(1)).alias("n_categories"),
+                                                (F.avg("ratio") * 100).alias("index_pct"))
+
+
 def named_quotes(food_prices: DataFrame, food_categories: DataFrame) -> DataFrame:
     """Raw quotes with their category name; null and unknown codes drop.
 
@@ -192,31 +214,27 @@ def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     return median_of_histogram(histogram(values, keys, value), keys, value)
 
 
-def price_outliers(food_prices: DataFrame, food_categories: DataFrame, threshold: int = 10,
-                   max_broadcast_names: int = 100_000) -> DataFrame:
+def price_outliers(food_prices: DataFrame, food_categories: DataFrame, threshold: int = 10) -> DataFrame:
     """Quotes whose distance from the group median exceeds ``threshold`` median absolute deviations.
 
     Groups are (category name, year).  Both medians are exact and come from one
     histogram of the group's values: the deviations' histogram is the value
     histogram with each distinct value replaced by its distance from the
     median.  The quotes are therefore read twice, once for the histogram and
-    once to pick the outlier rows.  The per-group statistics have at most one
-    row per category name and year; after checking that the category dimension
-    has at most ``max_broadcast_names`` rows they are broadcast back to the
-    quotes, so the quotes are never shuffled by a (possibly hot) category.
+    once to pick the outlier rows.  Spark chooses how to join the per-group
+    statistics, at most one row per category name and year, back to the quotes.
     """
-    hint = F.broadcast if food_categories.count() <= max_broadcast_names else (lambda df: df)
     q = named_quotes(food_prices, food_categories).select(
         "price_id", "food_category", quote_year().alias("year"), "value")
     keys = ["food_category", "year"]
     hist = histogram(q, keys, "value")
     med = median_of_histogram(hist, keys, "value").select(*keys, F.col("median").alias("m"))
-    dev = (hist.join(hint(med), keys)
+    dev = (hist.join(med, keys)
            .groupBy(*keys, F.abs(F.col("value") - F.col("m")).alias("d"))
            .agg(F.sum("c").alias("c")))
     mad = median_of_histogram(dev, keys, "d").select(*keys, F.col("median").alias("mad"))
     stats = med.join(mad, keys).where(F.col("mad") > 0)
-    scored = (q.join(hint(stats), keys)
+    scored = (q.join(stats, keys)
               .select("price_id", "food_category", "year", "value", "m", "mad",
                       F.abs(F.col("value") - F.col("m")).alias("d")))
     out = scored.where(F.col("d") > F.col("mad") * threshold)
@@ -228,10 +246,11 @@ def price_outliers(food_prices: DataFrame, food_categories: DataFrame, threshold
 
 def latest_quote_per_cell(food_prices: DataFrame) -> DataFrame:
     """Per (category, region, week): the latest received quote (ties to the larger id) and its version count."""
-    rows = food_prices.where(F.col("category_code").isNotNull())
-    agg = rows.groupBy("category_code", "region_code", "date_from").agg(
-        F.max(F.struct("reported_at", "price_id", "value")).alias("last"),
-        F.countDistinct("price_id").alias("n_versions"))
+    cell = ["category_code", "region_code", "date_from"]
+    versions = (food_prices.where(F.col("category_code").isNotNull()).groupBy(*cell, "price_id")
+                .agg(F.max("reported_at").alias("reported_at"), F.max("value").alias("value")))
+    agg = versions.groupBy(*cell).agg(F.max(F.struct("reported_at", "price_id", "value")).alias("last"),
+                                      F.count(F.lit(1)).alias("n_versions"))
     return agg.select("category_code", "region_code", "date_from", "last.price_id", "last.value",
                       "last.reported_at", "n_versions")
 

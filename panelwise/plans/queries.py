@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import gdp, growth, panel_stats, payroll_stats, purchasing, quality, quotes
 from panelwise.plans.study import Study
-from panelwise.sources.tables import load_tables
+from panelwise.sources.tables import load_tables, read_table
 
 
 # ------------------------------------------------------------ panels
@@ -224,11 +224,6 @@ def growth_vs_gdp(spark: SparkSession, root: str) -> DataFrame:
     return Study.load(spark, root).growth_vs_gdp(0)
 
 
-def growth_vs_prev_gdp(spark: SparkSession, root: str) -> DataFrame:
-    """Wage and price growth against the previous year's GDP growth."""
-    return Study.load(spark, root).growth_vs_gdp(1)
-
-
 def gdp_growth_regression(spark: SparkSession, root: str) -> DataFrame:
     """Four least-squares fits: wages and prices on same-year and previous-year GDP growth."""
     return Study.load(spark, root).gdp_growth_regression()
@@ -332,6 +327,20 @@ def late_quote_effect(spark: SparkSession, root: str) -> DataFrame:
     return quotes.late_quote_effect(t.food_prices, t.food_categories)
 
 
+def monthly_food_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Food prices of each month against the same month a year earlier, like with like."""
+    t = load_tables(spark, root)
+    return quotes.monthly_food_inflation(quality.valid_price_quotes(t.food_prices, t.food_categories),
+                                         quotes.price_outliers(t.food_prices, t.food_categories))
+
+
+def regional_purchasing_power(spark: SparkSession, root: str) -> DataFrame:
+    """Packages of each food that the mean wage of a region buys at the region's prices, per year."""
+    t = load_tables(spark, root)
+    return purchasing.regional_purchasing_power(read_table(spark, root, "regional_payroll"), t.price_regions,
+                                                quotes.regional_annual_prices(t.food_prices, t.food_categories))
+
+
 def price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of quoted prices per category and year."""
     t = load_tables(spark, root)
@@ -408,6 +417,12 @@ def weighted_mean_wage(spark: SparkSession, root: str) -> DataFrame:
     return payroll_stats.weighted_mean_wage(t.payroll, t.industry_branches)
 
 
+def late_wage_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much late payroll reports move the mean wage of an industry's closed year."""
+    t = load_tables(spark, root)
+    return payroll_stats.late_wage_effect(t.payroll, t.industry_branches)
+
+
 def wage_bill(spark: SparkSession, root: str) -> DataFrame:
     """Monthly wage bill per industry and year, and its share of the year's total."""
     t = load_tables(spark, root)

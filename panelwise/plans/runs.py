@@ -60,23 +60,23 @@ def primary_panel_checks(spark: SparkSession, root: str, out: str | None = None)
 def _validated_load(reasons: DataFrame, id_col: str, year_col: str, columns: list[str], out: str) -> DataFrame:
     """Write every row once under ``out/rows``, valid and quarantined side by side, in one pass.
 
-    Rows are deduplicated by id (copies collapse map-side), tagged with a
-    ``status`` and range-partitioned by (year, id) so each write task covers one
-    or two year folders.  ``out/rows/status=valid`` holds the valid rows by year;
+    Rows are range-partitioned by (year, id), so that each write task covers one
+    or two year folders; copies of a row share both and collapse there, without a
+    second shuffle.  ``out/rows/status=valid`` holds the valid rows by year;
     ``out/rows/status=quarantine`` the rejected rows with their ``reason``.  The
-    write replaces the partitions it touches, so a rerun or a restart after a
-    stop adds nothing twice.
+    write replaces the whole table, so a rerun or a restart after a stop adds
+    nothing twice, and a repaired row leaves the quarantine.
     """
-    tagged = (reasons.dropDuplicates([id_col])
+    tagged = (reasons.repartitionByRange(year_col, id_col).dropDuplicates([year_col, id_col])
               .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")))
-    store(tagged.repartitionByRange(year_col, id_col), f"{out}/rows", partition_by=["status", year_col])
-    valid = tagged.where(F.col("status") == "valid").select(*dict.fromkeys([*columns, year_col]))
-    return read_stored(reasons.sparkSession, f"{out}/rows/status=valid", valid).select(*columns)
+    store(tagged, f"{out}/rows", partition_by=["status", year_col])
+    return read_stored(reasons.sparkSession, f"{out}/rows", tagged).where(F.col("status") == "valid").select(*columns)
 
 
 def quarantine(spark: SparkSession, out: str, id_col: str) -> DataFrame:
     """The rejected rows of a validated load at ``out``: id and the first rule each breaks."""
-    return spark.read.parquet(f"{out}/rows/status=quarantine").select(id_col, "reason")
+    rows = spark.read.schema(f"{id_col} bigint, reason string, status string").parquet(f"{out}/rows")
+    return rows.where(F.col("status") == "quarantine").select(id_col, "reason")
 
 
 def ingest_price_quotes(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -122,13 +122,9 @@ def run_study(spark: SparkSession, root: str, out: str) -> DataFrame:
     rerun after a stop gives complete output.  Returns one row per stored table
     or result set with the number of rows written.
     """
-    build_primary(spark, root, f"{out}/{PRIMARY_TABLE}")
-    build_secondary(spark, root, f"{out}/{SECONDARY_TABLE}")
-    t = load_tables(spark, root)
-    template = Study(t)
-    primary = read_stored(spark, f"{out}/{PRIMARY_TABLE}", template.build_primary())
-    secondary = read_stored(spark, f"{out}/{SECONDARY_TABLE}", template.secondary)
-    study = Study(t, primary=primary, secondary=secondary)
+    primary = build_primary(spark, root, f"{out}/{PRIMARY_TABLE}")
+    secondary = build_secondary(spark, root, f"{out}/{SECONDARY_TABLE}")
+    study = Study(load_tables(spark, root), primary=primary, secondary=secondary)
     counts = [("primary_final_build", primary.count()), ("secondary_final_build", secondary.count())]
     for name, df in study.results().items():
         path = f"{out}/results/{name}"
@@ -140,6 +136,20 @@ def run_study(spark: SparkSession, root: str, out: str) -> DataFrame:
         "result", F.col("row_count").cast("long"))
 
 
+def growth_vs_prev_gdp(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Wage and price growth against the previous year's GDP growth.
+
+    Also exports these rows and those with the same year's GDP growth as CSV files
+    with a header line, to ``out/growth_vs_prev_gdp`` and ``out/growth_vs_gdp``.
+    """
+    out = out or fresh_location(spark, "export")
+    study = Study.load(spark, root)
+    lagged = study.growth_vs_gdp(1)
+    export_csv(study.growth_vs_gdp(0), f"{out}/growth_vs_gdp")
+    export_csv(lagged, f"{out}/growth_vs_prev_gdp")
+    return lagged
+
+
 def study_full_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of every stored table and result set of a full study run."""
     return run_study(spark, root, out or fresh_location(spark, "study"))

@@ -41,12 +41,11 @@ def annual_wages_stream(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(out)
 
 
-def late_quote_alerts(spark: SparkSession, folder: str, food_categories: DataFrame, out: str | None = None,
-                      checkpoint: str | None = None, glob: str | None = None,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Alerts raised while the quote files in ``folder`` stream in, one file per batch by default."""
-    out, checkpoint = _locations(spark, "late_quote_alerts", out, checkpoint)
-    q = annual.start_late_quote_alerts(spark, folder, food_categories, out, checkpoint, glob=glob,
-                                       max_files_per_trigger=max_files_per_trigger)
+def late_quote_alerts_stream(spark: SparkSession, root: str, out: str | None = None,
+                             checkpoint: str | None = None, glob: str | None = None) -> DataFrame:
+    """Months in which late quotes moved the mean price of a closed year, found while quote files arrive in ``root``."""
+    out, checkpoint = _locations(spark, "late_quote_alerts_stream", out, checkpoint)
+    q = annual.start_late_quote_alerts(spark, table_pattern(root, "food_prices"), load_tables(spark, root).food_categories,
+                                       out, checkpoint, glob=glob)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/alerts").select(*annual.ALERT_COLUMNS)
+    return spark.read.parquet(out)

@@ -6,7 +6,8 @@ Each fact table is read once per study: quotes and payroll reports are
 reduced to per-code cells (sums and counts by code and year, bounded by codes
 times years) and materialized.  The common years, both panels, their bounds
 and every question are lazy plans over those small cells, so no question
-scans the facts again.
+scans the facts again.  A question about wages alone needs no prices, only the
+years that have any, and reads just the dates of the quotes.
 A study can also start from stored panels, so a full run reads the facts once
 and answers every question from the stored copies.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwise.operators import gdp, growth, panel, purchasing
 from panelwise.sources.sinks import materialize
@@ -49,8 +51,12 @@ class Study:
 
     @cached_property
     def years(self) -> DataFrame:
-        """Common years of the two fact tables, from cells that cover every raw row."""
-        return panel.common_years_of(self.price_cells, self.measure_cells)
+        """Common years of the two fact tables, from price cells if the study has them, else from the dates alone."""
+        if "price_cells" in self.__dict__:
+            priced = self.price_cells.select(F.col("year").alias("year_id")).distinct()
+        else:
+            priced = materialize(panel.price_years(self.tables.food_prices), "price_years")
+        return panel.common_years_of(priced, self.measure_cells)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -60,7 +66,12 @@ class Study:
     @cached_property
     def wages(self) -> DataFrame:
         """Annual wage rows W (industry, year_id, avg_wages)."""
-        return panel.wage_rows(self.primary)
+        if self._primary is not None or "primary" in self.__dict__:
+            return panel.wage_rows(self.primary)
+        return panel.wage_rows(self._annual_wages())
+
+    def _annual_wages(self) -> DataFrame:
+        return panel.wages_from_cells(panel.measure_of(self.measure_cells), self.tables.industry_branches, self.years)
 
     @cached_property
     def primary(self) -> DataFrame:
@@ -73,8 +84,7 @@ class Study:
         """The primary panel as a lazy plan over the materialized cells."""
         t = self.tables
         return panel.stack_panel(panel.prices_from_cells(self.price_cells, t.food_categories, self.years),
-                                 panel.wages_from_cells(panel.measure_of(self.measure_cells),
-                                                        t.industry_branches, self.years))
+                                 self._annual_wages())
 
     @property
     def first_year(self) -> Column:

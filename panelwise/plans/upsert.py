@@ -7,6 +7,7 @@ table has seen.  These are code-by-year sized, however many facts arrive.
 Layout under the store folder::
 
     commits/             one row per merged batch: version, batch_id
+    v=<n>/batch_*         cells of batch n alone
     v=<n>/price_cells    category_code, year, value_sum, value_n, n_rows
     v=<n>/wage_cells     industry_branch_code, payroll_year, value_sum, value_n, n_rows
     v=<n>/years          source ('prices' | 'payroll'), year_id
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators import panel
-from panelwise.sources.sinks import store
+from panelwise.sources.sinks import read_stored, store
 
 PRICE_CELLS = "category_code bigint, year int, value_sum decimal(28,2), value_n bigint, n_rows bigint"
 WAGE_CELLS = ("industry_branch_code string, payroll_year int, value_sum decimal(28,2), "
@@ -37,22 +38,20 @@ PANEL = ("food_category string, price_volume double, price_unit string, avg_pric
          "year_id int, industry string, avg_wages decimal(18,0)")
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """Version and batch id of every merge; only a missing folder means that there were none."""
+    schema = "version int, batch_id string"
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _commits(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    df = _read(spark, f"{root}/commits", "version int, batch_id string")
-    return [] if df is None else [(r.version, r.batch_id) for r in df.collect()]
+        return spark.read.schema(schema).parquet(f"{root}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The latest committed version of the store at ``root``, or None for an empty store."""
-    c = _commits(spark, root)
-    return max(v for v, _ in c) if c else None
+    return _commits(spark, root).agg(F.max("version")).first()[0]
 
 
 def stored_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +62,11 @@ def stored_panel(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PANEL).parquet(f"{root}/v={v}/panel")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    store(df, path)
+    return read_stored(df.sparkSession, path, df)
+
+
 def _sum_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     return cells.groupBy(*keys).agg(
         F.sum("value_sum").cast("decimal(28,2)").alias("value_sum"),
@@ -79,10 +83,9 @@ def _common(years: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, root: str, batch_id: str, food_prices: DataFrame, payroll: DataFrame,
                 food_categories: DataFrame, industry_branches: DataFrame) -> DataFrame:
     """Merge one batch of quotes and payroll reports into the store at ``root``; returns the new panel."""
-    commits = _commits(spark, root)
-    if any(b == batch_id for _, b in commits):
+    if not _commits(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return stored_panel(spark, root)
-    old_v = max((v for v, _ in commits), default=None)
+    old_v = current_version(spark, root)
     new_v = 0 if old_v is None else old_v + 1
 
     def old(name: str, schema: str) -> DataFrame:
@@ -90,12 +93,13 @@ def merge_batch(spark: SparkSession, root: str, batch_id: str, food_prices: Data
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(f"{root}/v={old_v}/{name}")
 
-    b_price = panel.price_cells(food_prices).select(*[c.split()[0] for c in PRICE_CELLS.split(", ")])
-    b_wage = panel.payroll_cells(payroll, panel.AVERAGE_WAGE, panel.PHYSICAL_PERSONS).select(
-        *[c.split()[0] for c in WAGE_CELLS.split(", ")])
-    b_years = (food_prices.select(F.lit("prices").alias("source"), panel.quote_year().alias("year_id"))
-               .unionByName(payroll.select(F.lit("payroll").alias("source"),
-                                           F.col("payroll_year").alias("year_id")))
+    # The batch is read once: cells that cover each of its rows also give its years and the keys it touches.
+    base = f"{root}/v={new_v}"
+    b_price = _stored(panel.price_cells(food_prices), f"{base}/batch_price_cells")
+    b_payroll = _stored(panel.measure_cells(payroll), f"{base}/batch_payroll_cells")
+    b_wage = panel.measure_of(b_payroll)
+    b_years = (b_price.select(F.lit("prices").alias("source"), F.col("year").alias("year_id"))
+               .unionByName(b_payroll.select(F.lit("payroll").alias("source"), F.col("payroll_year").alias("year_id")))
                .distinct())
 
     o_price, o_wage, o_years, o_panel = (old("price_cells", PRICE_CELLS), old("wage_cells", WAGE_CELLS),
@@ -104,7 +108,6 @@ def merge_batch(spark: SparkSession, root: str, batch_id: str, food_prices: Data
     n_wage = _sum_cells(o_wage.unionByName(b_wage), ["industry_branch_code", "payroll_year"])
     n_years = o_years.unionByName(b_years).distinct()
 
-    base = f"{root}/v={new_v}"
     store(n_price, f"{base}/price_cells")
     store(n_wage, f"{base}/wage_cells")
     store(n_years, f"{base}/years")

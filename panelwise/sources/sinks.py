@@ -3,9 +3,7 @@
 Tables are Parquet folders written in ``overwrite`` mode: Spark's file commit
 protocol publishes a folder only when the job commits, so a stop mid-write
 leaves no half table behind under the final name, and a rerun replaces the
-folder with one complete copy.  Partitioned tables use dynamic partition
-overwrite, so rerunning a load rewrites the partitions it touches instead of
-appending to them.
+folder with one complete copy, partitions that the new copy lacks included.
 """
 
 from __future__ import annotations
@@ -51,7 +49,7 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> No
     """Write ``df`` as a Parquet table at ``path``, replacing any earlier copy."""
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        w = w.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     w.parquet(path)
 
 

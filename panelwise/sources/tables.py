@@ -9,7 +9,7 @@ DataFrame scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -48,6 +48,18 @@ PAYROLL = T.StructType([
     T.StructField("reported_at", T.TimestampNTZType()),
 ])
 
+REGIONAL_PAYROLL = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("value", T.DecimalType(18, 2)),
+    T.StructField("value_type_code", T.IntegerType()),
+    T.StructField("unit_code", T.IntegerType()),
+    T.StructField("calculation_code", T.IntegerType()),
+    T.StructField("region_code", T.StringType()),
+    T.StructField("payroll_year", T.IntegerType()),
+    T.StructField("payroll_quarter", T.IntegerType()),
+    T.StructField("reported_at", T.TimestampNTZType()),
+])
+
 INDUSTRY_BRANCHES = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -67,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "food_categories": FOOD_CATEGORIES,
     "price_regions": PRICE_REGIONS,
     "payroll": PAYROLL,
+    "regional_payroll": REGIONAL_PAYROLL,
     "industry_branches": INDUSTRY_BRANCHES,
     "economies": ECONOMIES,
 }
@@ -102,4 +115,4 @@ class StudyTables:
 
 def load_tables(spark: SparkSession, root: str) -> StudyTables:
     """Read every source table of the study from the folder ``root``."""
-    return StudyTables(**{name: read_table(spark, root, name) for name in SCHEMAS})
+    return StudyTables(**{name: read_table(spark, root, name) for name in (f.name for f in fields(StudyTables))})

@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwise.functions.numeric import mean_decimal
 from panelwise.operators.panel import AVERAGE_WAGE, PHYSICAL_PERSONS, quote_year
 from panelwise.operators.quotes import late_cutoff
-from panelwise.sources.sinks import read_stored, store
+from panelwise.sources.sinks import store
 from panelwise.sources.tables import FOOD_PRICES, PAYROLL
 
 
@@ -47,14 +47,12 @@ def _run(agg: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint:
     return w.start()
 
 
-def price_state(quotes: DataFrame, food_categories: DataFrame) -> DataFrame:
-    """Streaming sums and counts per category name and year, with the count of late quotes."""
+def price_state(quotes: DataFrame, food_categories: DataFrame, *extra_keys: Column) -> DataFrame:
+    """Streaming sums and counts of quotes per category name, year and ``extra_keys``."""
     cats = food_categories.select(F.col("code").alias("category_code"), F.col("name").alias("food_category"))
-    late = F.col("reported_at") >= late_cutoff(quote_year())
     return (quotes.join(cats, "category_code")
-            .groupBy("food_category", quote_year().alias("year"))
-            .agg(F.sum("value").alias("value_sum"), F.count("value").alias("n_quotes"),
-                 F.count(F.when(late & F.col("value").isNotNull(), 1)).alias("n_late")))
+            .groupBy("food_category", quote_year().alias("year"), *extra_keys)
+            .agg(F.sum("value").alias("value_sum"), F.count("value").alias("n_quotes")))
 
 
 def _price_result(state: DataFrame) -> DataFrame:
@@ -93,45 +91,44 @@ def start_annual_wages(spark: SparkSession, folder: str, industry_branches: Data
     return _run(agg, write, checkpoint, available_now)
 
 
-ALERT_COLUMNS = ["batch_id", "food_category", "year", "prev_avg_price", "avg_price", "new_late_quotes", "shift"]
+def late_quote_alerts(state: DataFrame) -> DataFrame:
+    """Per category and closed year: each month whose late quotes moved the mean price.
+
+    ``state`` has sums and counts by category name, year and ``arrived``, the month in
+    which late quotes arrived (null for quotes that were on time).  A month's late
+    quotes are judged against the mean of the on-time quotes and of late ones from
+    earlier months, so on-time quotes never count towards a shift.
+    """
+    by_month = Window.partitionBy("food_category", "year").orderBy(F.col("arrived").asc_nulls_first())
+    before = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = state.select("food_category", "year", "arrived", F.col("n_quotes").alias("new_late_quotes"),
+                        *[F.sum(c).over(w).alias(f"{c}_{when}") for c in ("value_sum", "n_quotes")
+                          for when, w in (("before", before), ("now", upto))])
+    means = sums.withColumns({
+        "prev_avg_price": mean_decimal("value_sum_before", "n_quotes_before", 2, 2),
+        "avg_price": mean_decimal("value_sum_now", "n_quotes_now", 2, 2)})
+    return (means.where(F.col("arrived").isNotNull() & (F.col("avg_price") != F.col("prev_avg_price")))
+            .select("food_category", "year", "arrived", "prev_avg_price", "avg_price", "new_late_quotes",
+                    (F.col("avg_price") - F.col("prev_avg_price")).cast("decimal(18,2)").alias("shift")))
 
 
 def start_late_quote_alerts(spark: SparkSession, folder: str, food_categories: DataFrame, out: str,
                             checkpoint: str, glob: str | None = None,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Alert when late quotes in a batch move a closed year's mean price.
+    """Keep ``out`` equal to the alerts that all quotes seen so far give rise to.
 
     A year is closed from 1 February of the next year on; a late quote is one
-    reported after that.  Each batch compares the new state with the snapshot
-    stored by the batch before it and writes ``out/alerts/batch_id=<n>`` for the
-    (category, year) cells that received late quotes and whose 2-place mean
-    changed.  Snapshots and alerts are keyed by batch id, so a replayed batch
-    rewrites its own output only.
+    reported after that.  The state keeps late quotes by the month of their arrival,
+    so alerts depend on when quotes were reported, and not on how they are spread
+    over files and batches.
     """
     quotes = fact_stream(spark, folder, FOOD_PRICES, glob, max_files_per_trigger)
-    state = price_state(quotes, food_categories)
+    late = F.col("reported_at") >= late_cutoff(quote_year())
+    month = F.when(late, F.trunc("reported_at", "month")).alias("arrived")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cur = batch.select("food_category", "year", "n_late",
-                           mean_decimal("value_sum", "n_quotes", 2, 2).alias("avg_price"))
-        snap = f"{out}/state/batch_id={batch_id}"
-        if batch_id > 0:
-            prev = read_stored(spark, f"{out}/state/batch_id={batch_id - 1}", cur).select(
-                "food_category", "year", F.col("n_late").alias("prev_late"),
-                F.col("avg_price").alias("prev_avg_price"))
-        else:
-            prev = spark.createDataFrame([], "food_category string, year int, prev_late bigint, "
-                                             "prev_avg_price decimal(18,2)")
-        moved = (cur.join(prev, ["food_category", "year"], "left")
-                 .where((F.col("n_late") > F.coalesce("prev_late", F.lit(0)))
-                        & F.col("prev_avg_price").isNotNull()
-                        & ~F.col("avg_price").eqNullSafe(F.col("prev_avg_price"))))
-        alerts = moved.select(F.lit(batch_id).cast("long").alias("batch_id"), "food_category", "year",
-                              "prev_avg_price", "avg_price",
-                              (F.col("n_late") - F.coalesce("prev_late", F.lit(0))).alias("new_late_quotes"),
-                              (F.col("avg_price") - F.col("prev_avg_price")).cast("decimal(18,2)").alias("shift"))
-        store(alerts.drop("batch_id"), f"{out}/alerts/batch_id={batch_id}")
-        store(cur, snap)
-
-    return _run(state, write, checkpoint, available_now)
+        store(late_quote_alerts(batch), out)
+
+    return _run(price_state(quotes, food_categories, month), write, checkpoint, available_now)

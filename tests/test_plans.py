@@ -78,3 +78,14 @@ def test_fact_scans_read_only_needed_columns(spark, data_dir, capsys):
         schema = re.search(r"ReadSchema: struct<(.*)>", text).group(1)
         assert set(re.findall(r"(\w+):", schema)) == needed
         assert "partial_sum" in text  # aggregated in each scan task before the shuffle
+
+
+def test_wage_questions_read_only_the_dates_of_quotes(spark, data_dir, monkeypatch):
+    from panelwise.plans import study
+
+    kept, compute = {}, study.materialize
+    monkeypatch.setattr(study, "materialize", lambda df, name: kept.setdefault(name, df) and compute(df, name))
+    queries.wage_trend(spark, f"{data_dir}/sf0.001")
+    assert sorted(kept) == ["payroll_cells", "price_years"]
+    plan = kept["price_years"]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReadSchema: struct<(.*?)>", plan).group(1).split(":")[0] == "date_from" and plan.count("date_from:") == 1

@@ -18,6 +18,7 @@ STORED = {
     "primary_panel_checks": runs.primary_panel_checks,
     "price_quote_ingest": runs.price_quote_ingest,
     "payroll_ingest": runs.payroll_ingest,
+    "growth_vs_prev_gdp": runs.growth_vs_prev_gdp,
 }
 STREAMS = {"annual_prices_stream": streams.annual_prices_stream, "annual_wages_stream": streams.annual_wages_stream}
 

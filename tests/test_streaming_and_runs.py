@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelwise.operators import panel, quality
-from panelwise.plans import runs, upsert
+from panelwise.plans import runs, streams, upsert
 from panelwise.plans.study import Study
 from panelwise.sources.sinks import store
-from panelwise.sources.tables import load_tables
+from panelwise.sources.tables import SCHEMAS, load_tables
 from panelwise.streaming import annual
 
 from . import fixtures
 from .compare import diff_rows
 
 
-
 def _write_files(t, folder: str, order: list[int], parts: int = 3) -> None:
     """Quotes of the fixture written as ``parts`` files, in the given file order."""
     q = t.food_prices.withColumn("_part", F.col("price_id") % parts)
@@ -119,29 +123,69 @@ def test_full_run_rerun_replaces_output(spark, data_dir, scratch_dir):
     assert stored.count() == dict(first)["wage_trend"]
 
 
-def test_late_quote_alerts_fire_only_when_the_mean_moves(spark, scratch_dir):
-    import datetime as dt
-    from decimal import Decimal
+def _quote(pid, code, value, reported):
+    return (pid, value and Decimal(value), code, dt.datetime(2006, 6, 12), dt.datetime(2006, 6, 18), None, reported)
+
 
-    from panelwise.plans import streams
-    from panelwise.sources.tables import SCHEMAS
+def _with_quotes(spark, folder: str, quotes: list, files: int = 1) -> str:
+    """A folder of source tables with the fixture's categories and the given quotes in so many files."""
+    store(fixtures.tables(spark).food_categories, f"{folder}/food_categories.parquet")
+    for name in set(SCHEMAS) - {"food_categories", "food_prices"}:
+        store(spark.createDataFrame([], SCHEMAS[name]), f"{folder}/{name}.parquet")
+    store(spark.createDataFrame(quotes, SCHEMAS["food_prices"]).repartition(files), f"{folder}/food_prices.parquet")
+    return folder
 
-    def quote(pid, code, value, reported):
-        return (pid, Decimal(value), code, dt.datetime(2006, 6, 12), dt.datetime(2006, 6, 18), None, reported)
 
-    on_time = dt.datetime(2006, 6, 20)
-    late = dt.datetime(2007, 3, 1)
-    batches = [
-        [quote(1, 1, "10.00", on_time), quote(2, 2, "20.00", on_time), quote(3, 2, "20.00", on_time)],
-        [quote(4, 1, "12.00", late)],            # moves milk 2006 from 10.00 to 11.00
-        [quote(5, 2, "20.00", late)],            # bread stays at 20.00: late, but no move
+def test_late_quote_alerts_do_not_depend_on_files(spark, scratch_dir):
+    on_time, march, april = dt.datetime(2006, 6, 20), dt.datetime(2007, 3, 1), dt.datetime(2007, 4, 9)
+    quotes = [
+        _quote(1, 1, "10.00", on_time), _quote(2, 1, "12.00", march),    # milk moves from 10.00 to 11.00 in March
+        _quote(3, 1, "17.00", april), _quote(4, 1, None, april),         # and to 13.00 in April
+        _quote(5, 2, "20.00", on_time), _quote(6, 2, "20.00", march),    # bread: late, but no move
+        _quote(7, 3, "30.00", on_time), _quote(8, 3, "50.00", on_time),  # sugar: on time
     ]
-    for i, rows in enumerate(batches):
-        # a few hand-made rows per arrival, written as one file so each arrival is one micro-batch
-        store(spark.createDataFrame(rows, SCHEMAS["food_prices"]).coalesce(1), f"{scratch_dir}/in/b{i}")
-    t = fixtures.tables(spark)
-    alerts = streams.late_quote_alerts(spark, f"{scratch_dir}/in/b*", t.food_categories,
-                                       out=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/ck").collect()
-    got = [(r.batch_id, r.food_category, r.year, str(r.prev_avg_price), str(r.avg_price), r.new_late_quotes)
-           for r in alerts]
-    assert got == [(1, fixtures.CATEGORIES[0][1], 2006, "10.00", "11.00", 1)]
+    milk = fixtures.CATEGORIES[0][1]
+    want = [(milk, 2006, dt.date(2007, 3, 1), Decimal("10.00"), Decimal("11.00"), 1, Decimal("1.00")),
+            (milk, 2006, dt.date(2007, 4, 1), Decimal("11.00"), Decimal("13.00"), 1, Decimal("2.00"))]
+    for files in (1, 6):
+        root = _with_quotes(spark, f"{scratch_dir}/{files}", quotes, files)
+        got = streams.late_quote_alerts_stream(spark, root, f"{root}/alerts", f"{root}/checkpoint")
+        assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_reload_replaces_both_outputs(spark, scratch_dir):
+    seen, out = dt.datetime(2006, 6, 20), f"{scratch_dir}/out"
+    cases = [
+        ([_quote(1, 1, "10.00", seen), _quote(2, 1, None, seen), _quote(2, 1, None, seen)], {1}, {(2, "null_value")}),
+        ([_quote(1, 1, "10.00", seen), _quote(2, 1, "11.00", seen)], {1, 2}, set()),
+        ([_quote(1, 1, None, seen), _quote(2, 9, "1.00", seen)], set(), {(1, "null_value"), (2, "unknown_category")}),
+    ]
+    for k, (quotes, valid, rejected) in enumerate(cases):
+        loaded = runs.ingest_price_quotes(spark, _with_quotes(spark, f"{scratch_dir}/{k}", quotes), out)
+        assert {r.price_id for r in loaded.collect()} == valid
+        assert {tuple(r) for r in runs.quarantine(spark, out, "price_id").collect()} == rejected
+
+
+def test_growth_rows_are_exported_as_csv(spark, data_dir, scratch_dir):
+    rows = runs.growth_vs_prev_gdp(spark, f"{data_dir}/sf0.001", scratch_dir)
+    for name, df in (("growth_vs_prev_gdp", rows), ("growth_vs_gdp", Study.load(spark, f"{data_dir}/sf0.001").growth_vs_gdp(0))):
+        exported = spark.read.option("header", True).csv(f"{scratch_dir}/{name}")
+        assert exported.columns == df.columns
+        assert sorted(float(r[1]) for r in exported.collect()) == sorted(r[1] for r in df.collect())
+
+
+def test_full_run_reads_the_facts_once(spark, data_dir, scratch_dir, monkeypatch):
+    from panelwise.plans import study
+
+    names, compute = [], study.materialize
+    monkeypatch.setattr(study, "materialize", lambda df, name: names.append(name) or compute(df, name))
+    runs.run_study(spark, f"{data_dir}/sf0.001", scratch_dir)
+    assert sorted(names) == ["payroll_cells", "price_cells"]
+
+
+def test_unreadable_commits_are_not_an_empty_store(spark, scratch_dir):
+    os.mkdir(f"{scratch_dir}/commits")
+    with open(f"{scratch_dir}/commits/part-0.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(PySparkException):
+        upsert.current_version(spark, scratch_dir)
