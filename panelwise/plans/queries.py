@@ -1,7 +1,8 @@
 """Named jobs over a folder of source tables, one function per result set.
 
 Each function takes a SparkSession and the folder holding the source tables
-and returns a lazy DataFrame; nothing is collected.  Jobs that store tables
+and returns a DataFrame; nothing is collected.  Jobs of the study first reduce
+the facts to small stored cells and are lazy from there.  Jobs that store tables
 take their output location as an argument (see :mod:`panelwise.plans.runs`).
 """
 

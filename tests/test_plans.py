@@ -88,4 +88,4 @@ def test_wage_questions_read_only_the_dates_of_quotes(spark, data_dir, monkeypat
     queries.wage_trend(spark, f"{data_dir}/sf0.001")
     assert sorted(kept) == ["payroll_cells", "price_years"]
     plan = kept["price_years"]._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"ReadSchema: struct<(.*?)>", plan).group(1).split(":")[0] == "date_from" and plan.count("date_from:") == 1
+    assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"date_from:timestamp_ntz"}

@@ -7,7 +7,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelwise.operators import panel, quality
@@ -187,5 +186,5 @@ def test_unreadable_commits_are_not_an_empty_store(spark, scratch_dir):
     os.mkdir(f"{scratch_dir}/commits")
     with open(f"{scratch_dir}/commits/part-0.parquet", "w") as file:
         file.write("not a table")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="part-0.parquet"):
         upsert.current_version(spark, scratch_dir)
