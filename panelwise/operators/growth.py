@@ -11,6 +11,8 @@ in their names.  Ratios are computed on the already rounded annual means.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,14 @@ def _ratio_above_one(cur: Column, prev: Column) -> Column:
     return F.coalesce((F.when(prev > 0, cur > prev).when(prev < 0, cur < prev)), F.lit(False))
 
 
-def wage_pairs(wages: DataFrame) -> DataFrame:
+def wage_pairs(wages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Wage rows with the same industry's row of the previous year."""
-    return with_previous(wages, "industry", "year_id", ["avg_wages"])
+    return with_previous(wages, [*by, "industry"], "year_id", ["avg_wages"])
 
 
-def price_pairs(prices: DataFrame) -> DataFrame:
+def price_pairs(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Price rows with the same category's row of the previous year."""
-    return with_previous(prices, "food_category", "year_id", ["avg_price"])
+    return with_previous(prices, [*by, "food_category"], "year_id", ["avg_price"])
 
 
 # ---------------------------------------------------------------- question 1
@@ -148,7 +150,7 @@ def cumulative_wage_change(wages: DataFrame, first_year: Column, last_year: Colu
 # ---------------------------------------------------------------- question 4
 
 def growth_index(pairs: DataFrame, cur: str, prev: str, in_scale: int, rising_only: bool,
-                 out: str) -> DataFrame:
+                 out: str, by: Sequence[str] = ()) -> DataFrame:
     """Per year, mean of the unrounded ratios ``cur / prev`` times 100, 1 place.
 
     Pairs with a NULL mean or zero divisor are skipped; ``rising_only`` keeps only
@@ -159,21 +161,21 @@ def growth_index(pairs: DataFrame, cur: str, prev: str, in_scale: int, rising_on
     kept = pairs.where(c.isNotNull() & p.isNotNull() & (p != 0))
     if rising_only:
         kept = kept.where(_ratio_above_one(c, p))
-    agg = (kept.select("year_id", fine_ratio(cur, prev, in_scale).alias("r"))
-           .groupBy("year_id").agg(F.sum("r").alias("r_sum"), F.count("r").alias("r_n")))
-    return agg.select("year_id", mean_fine_ratio_pct("r_sum", "r_n", 1).alias(out))
+    agg = (kept.select(*by, "year_id", fine_ratio(cur, prev, in_scale).alias("r"))
+           .groupBy(*by, "year_id").agg(F.sum("r").alias("r_sum"), F.count("r").alias("r_n")))
+    return agg.select(*by, "year_id", mean_fine_ratio_pct("r_sum", "r_n", 1).alias(out))
 
 
-def wage_growth_index(wages: DataFrame, rising_only: bool = True) -> DataFrame:
+def wage_growth_index(wages: DataFrame, rising_only: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Per year, mean wage ratio of the (rising) industries as a percent index."""
-    return growth_index(wage_pairs(wages), "avg_wages", "prev_avg_wages", WAGE_SCALE,
-                        rising_only, "wage_index_pct")
+    return growth_index(wage_pairs(wages, by), "avg_wages", "prev_avg_wages", WAGE_SCALE,
+                        rising_only, "wage_index_pct", by)
 
 
-def price_growth_index(prices: DataFrame, rising_only: bool = True) -> DataFrame:
+def price_growth_index(prices: DataFrame, rising_only: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Per year, mean price ratio of the (rising) food categories as a percent index."""
-    return growth_index(price_pairs(prices), "avg_price", "prev_avg_price", PRICE_SCALE,
-                        rising_only, "price_index_pct")
+    return growth_index(price_pairs(prices, by), "avg_price", "prev_avg_price", PRICE_SCALE,
+                        rising_only, "price_index_pct", by)
 
 
 def index_difference(a: str, b: str) -> Column:
@@ -182,12 +184,15 @@ def index_difference(a: str, b: str) -> Column:
 
 
 def price_wage_gap(prices: DataFrame, wages: DataFrame, rising_only: bool = True,
-                   sort: bool = True) -> DataFrame:
-    """Per year, price index minus wage index in percentage points; the largest gap last."""
-    w = wage_growth_index(wages, rising_only)
-    p = price_growth_index(prices, rising_only)
-    out = (w.join(p, "year_id")
-           .select("year_id", "wage_index_pct", "price_index_pct",
+                   sort: bool = True, by: Sequence[str] = ()) -> DataFrame:
+    """Per year, price index minus wage index in percentage points; the largest gap last.
+
+    ``by`` names columns that tell several panels apart.
+    """
+    w = wage_growth_index(wages, rising_only, by)
+    p = price_growth_index(prices, rising_only, by)
+    out = (w.join(p, [*by, "year_id"])
+           .select(*by, "year_id", "wage_index_pct", "price_index_pct",
                    index_difference("price_index_pct", "wage_index_pct").alias("gap_pp")))
     return out.orderBy("gap_pp", "year_id") if sort else out
 

@@ -14,6 +14,8 @@ zero once (see :mod:`panelwise.functions.numeric`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +88,13 @@ def payroll_cells(payroll: DataFrame, value_type: int, calculation: int | None,
     )
 
 
-def measure_cells(payroll: DataFrame) -> DataFrame:
-    """Every payroll report reduced to (value_type_code, calculation_code, industry_branch_code, payroll_year).
+def measure_cells(payroll: DataFrame, *extra_keys: str | Column) -> DataFrame:
+    """Every payroll report reduced to (value_type_code, calculation_code, industry_branch_code, payroll_year, *extra_keys).
 
     One pass over the reports serves every measure and the set of payroll years;
     select one measure with :func:`measure_of`.
     """
-    return payroll.groupBy("value_type_code", "calculation_code", "industry_branch_code", "payroll_year").agg(
+    return payroll.groupBy("value_type_code", "calculation_code", "industry_branch_code", "payroll_year", *extra_keys).agg(
         F.sum("value").alias("value_sum"),
         F.count("value").alias("value_n"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -103,13 +105,13 @@ def measure_of(cells: DataFrame, value_type: int = AVERAGE_WAGE,
                calculation: int = PHYSICAL_PERSONS) -> DataFrame:
     """The cells of one payroll measure, shaped like :func:`payroll_cells`."""
     return (cells.where((F.col("value_type_code") == value_type) & (F.col("calculation_code") == calculation))
-            .select("industry_branch_code", "payroll_year", "value_sum", "value_n", "n_rows"))
+            .drop("value_type_code", "calculation_code"))
 
 
-def common_years_of(priced_years: DataFrame, measure_cells_df: DataFrame) -> DataFrame:
+def common_years_of(priced_years: DataFrame, measure_cells_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Common years from the years with quotes and payroll cells that cover every report (see :func:`common_years`)."""
-    w = measure_cells_df.select(F.col("payroll_year").alias("year_id")).distinct()
-    return priced_years.join(F.broadcast(w), "year_id", "left_semi")
+    w = measure_cells_df.select(*by, F.col("payroll_year").alias("year_id")).distinct()
+    return priced_years.join(F.broadcast(w), [*by, "year_id"], "left_semi")
 
 
 def name_industries(cells: DataFrame, industry_branches: DataFrame) -> DataFrame:
@@ -140,11 +142,10 @@ def common_years(food_prices: DataFrame, payroll: DataFrame) -> DataFrame:
     return price_years(food_prices).join(F.broadcast(payroll_years(payroll)), "year_id", "left_semi")
 
 
-def _in_years(df: DataFrame, year_col: str, years: DataFrame | None) -> DataFrame:
+def _in_years(df: DataFrame, years: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
     if years is None:
         return df
-    ys = years.select(F.col("year_id").alias(year_col))
-    return df.join(F.broadcast(ys), year_col, "left_semi")
+    return df.join(F.broadcast(years), [*by, "year_id"], "left_semi")
 
 
 # ---------------------------------------------------------------- annual panels
@@ -159,12 +160,16 @@ def packages(food_categories: DataFrame) -> DataFrame:
                     F.col("pkg.price_unit").alias("price_unit")))
 
 
-def prices_from_cells(cells: DataFrame, food_categories: DataFrame, years: DataFrame | None) -> DataFrame:
-    """Annual price rows from (category_code, year, value_sum, value_n) cells; see :func:`annual_prices`."""
-    cells = _in_years(cells.withColumnRenamed("year", "year_id"), "year_id", years)
-    merged = merge_by_name(name_prices(cells, food_categories), "year_id")
+def prices_from_cells(cells: DataFrame, food_categories: DataFrame, years: DataFrame | None,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Annual price rows from (category_code, year, value_sum, value_n) cells; see :func:`annual_prices`.
+
+    ``by`` names columns that tell several panels apart, in the cells and in ``years``.
+    """
+    cells = _in_years(cells.withColumnRenamed("year", "year_id"), years, by)
+    merged = merge_by_name(name_prices(cells, food_categories), *by, "year_id")
     return (merged.join(packages(food_categories), "food_category")
-            .select("food_category", "price_volume", "price_unit",
+            .select(*by, "food_category", "price_volume", "price_unit",
                     mean_decimal("value_sum", "value_n", 2, 2).alias("avg_price"),
                     "year_id"))
 
@@ -180,13 +185,14 @@ def annual_prices(food_prices: DataFrame, food_categories: DataFrame,
     return prices_from_cells(price_cells(food_prices), food_categories, years)
 
 
-def wages_from_cells(cells: DataFrame, industry_branches: DataFrame, years: DataFrame | None) -> DataFrame:
-    """Annual wage rows from (industry_branch_code, payroll_year, value_sum, value_n) cells."""
-    cells = _in_years(cells.withColumnRenamed("payroll_year", "year_id"), "year_id", years)
+def wages_from_cells(cells: DataFrame, industry_branches: DataFrame, years: DataFrame | None,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Annual wage rows from (industry_branch_code, payroll_year, value_sum, value_n) cells; ``by`` as for prices."""
+    cells = _in_years(cells.withColumnRenamed("payroll_year", "year_id"), years, by)
     named = name_industries(cells, industry_branches)
-    return (named.groupBy("industry", "year_id")
+    return (named.groupBy(*by, "industry", "year_id")
             .agg(F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"))
-            .select("industry", "year_id",
+            .select(*by, "industry", "year_id",
                     mean_decimal("value_sum", "value_n", 2, 0).alias("avg_wages")))
 
 
@@ -199,14 +205,14 @@ def annual_wages(payroll: DataFrame, industry_branches: DataFrame, years: DataFr
     return wages_from_cells(payroll_cells(payroll, value_type, calculation), industry_branches, years)
 
 
-def stack_panel(prices: DataFrame, wages: DataFrame) -> DataFrame:
+def stack_panel(prices: DataFrame, wages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One table holding price rows and wage rows, each padded with typed NULLs.
 
     Rows are unique per (entity, year) by construction, so no distinct (and no
     shuffle) is needed for the union.
     """
     return (prices.unionByName(wages, allowMissingColumns=True)
-            .select(*PRIMARY_COLUMNS))
+            .select(*by, *PRIMARY_COLUMNS))
 
 
 def primary_panel(food_prices: DataFrame, food_categories: DataFrame, payroll: DataFrame,
@@ -217,15 +223,15 @@ def primary_panel(food_prices: DataFrame, food_categories: DataFrame, payroll: D
                        annual_wages(payroll, industry_branches, years))
 
 
-def price_rows(primary: DataFrame) -> DataFrame:
+def price_rows(primary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Price rows of a primary panel."""
     return (primary.where(F.col("food_category").isNotNull())
-            .select("food_category", "price_volume", "price_unit", "avg_price", "year_id"))
+            .select(*by, "food_category", "price_volume", "price_unit", "avg_price", "year_id"))
 
 
-def wage_rows(primary: DataFrame) -> DataFrame:
+def wage_rows(primary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Wage rows of a primary panel."""
-    return primary.where(F.col("industry").isNotNull()).select("industry", "year_id", "avg_wages")
+    return primary.where(F.col("industry").isNotNull()).select(*by, "industry", "year_id", "avg_wages")
 
 
 def first_year(primary: DataFrame) -> Column:

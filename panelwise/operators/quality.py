@@ -64,6 +64,13 @@ def valid_price_quotes(food_prices: DataFrame, food_categories: DataFrame) -> Da
     return r.select(*cols, quote_year().alias("year")).dropDuplicates(["price_id"])
 
 
+def clean_price_quotes(food_prices: DataFrame, food_categories: DataFrame, outliers: DataFrame) -> DataFrame:
+    """What a panel needs of the valid quotes, each once, without those whose price_id is in ``outliers``."""
+    r = price_quote_reasons(food_prices, food_categories).where(F.col("reason").isNull())
+    return (r.select("price_id", "category_code", "date_from", "value").distinct()
+            .join(outliers, "price_id", "left_anti"))
+
+
 def payroll_reasons(payroll: DataFrame, industry_branches: DataFrame) -> DataFrame:
     """Every payroll report with ``reason``: the first validation rule it breaks, NULL if valid."""
     p = _known(payroll, "industry_branch_code", industry_branches, "code", "_known")

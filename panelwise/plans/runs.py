@@ -10,12 +10,14 @@ and answers every question from the stored copies.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.operators import panel, quality
+from panelwise.operators import growth, panel, quality, quotes, revisions
 from panelwise.plans.study import Study
-from panelwise.sources.sinks import export_csv, fresh_location, read_stored, store
+from panelwise.sources.sinks import export_csv, fresh_location, materialize, read_stored, store
 from panelwise.sources.tables import load_tables
 
 PRIMARY_TABLE = "primary_final"
@@ -55,6 +57,39 @@ def primary_panel_checks(spark: SparkSession, root: str, out: str | None = None)
     return quality.primary_panel_checks(read_stored(spark, out, plan), study.years)
 
 
+def panel_vintages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How the price-wage gap published at each year's close was revised since.
+
+    Stores the panels of all vintages at ``out``, one folder each, replacing earlier copies.
+    """
+    t = load_tables(spark, root)
+    out = out or fresh_location(spark, "panel_vintages")
+    prices = materialize(panel.price_cells(t.food_prices, revisions.first_vintage()), "price_cells")
+    reports = materialize(panel.measure_cells(t.payroll, revisions.first_vintage()), "payroll_cells")
+    plan = revisions.vintage_panels(prices, reports, t.food_categories, t.industry_branches)
+    store(plan.repartition("vintage"), out, partition_by=["vintage"])
+
+    years = panel.common_years_of(prices.select(F.col("year").alias("year_id")).distinct(), reports)
+    final = growth.price_wage_gap(panel.prices_from_cells(prices, t.food_categories, years),
+                                  panel.wages_from_cells(panel.measure_of(reports), t.industry_branches, years), sort=False)
+    return revisions.gap_revisions(read_stored(spark, out, plan), final)
+
+
+def cleaned_panel_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How far each mean moves when the panel is built from valid facts without outliers.
+
+    Stores the cleaned panel at ``out``, replacing an earlier copy.
+    """
+    t = load_tables(spark, root)
+    out = out or fresh_location(spark, "cleaned_panel")
+    outliers = quotes.price_outliers(t.food_prices, t.food_categories).select("price_id")
+    clean = replace(t, food_prices=quality.clean_price_quotes(t.food_prices, t.food_categories, outliers),
+                    payroll=quality.valid_payroll(t.payroll, t.industry_branches))
+    plan = Study(clean).build_primary()
+    store(plan, out)
+    return revisions.compare_panels(Study(t).build_primary(), read_stored(spark, out, plan))
+
+
 # ------------------------------------------------------------ validated loads
 
 def _validated_load(reasons: DataFrame, id_col: str, year_col: str, columns: list[str], out: str) -> DataFrame:

@@ -19,6 +19,8 @@ STORED = {
     "price_quote_ingest": runs.price_quote_ingest,
     "payroll_ingest": runs.payroll_ingest,
     "growth_vs_prev_gdp": runs.growth_vs_prev_gdp,
+    "panel_vintages": runs.panel_vintages,
+    "cleaned_panel_build": runs.cleaned_panel_build,
 }
 STREAMS = {"annual_prices_stream": streams.annual_prices_stream, "annual_wages_stream": streams.annual_wages_stream}
 

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from panelwise.operators import growth, payroll_stats, purchasing, quality, quotes
+from panelwise.operators import growth, payroll_stats, purchasing, quality, quotes, revisions
+from panelwise.plans import runs
 from panelwise.sources.tables import SCHEMAS
 
 D = Decimal
@@ -84,3 +85,31 @@ def test_regional_wage_buys_at_regional_prices(spark):
                                    "region_code string, food_category string, year int, avg_price decimal(18,2)")
     assert [tuple(r) for r in purchasing.regional_purchasing_power(payroll, regions, prices).collect()] == [
         ("R1", "North", "Milk", 2006, D(101), D("3.00"), 33.67)]
+
+
+def test_vintages_see_only_what_had_arrived(spark, scratch_dir):
+    june, april, may = dt.datetime(2007, 6, 1), dt.datetime(2008, 4, 30, 23), dt.datetime(2008, 5, 1)
+    foods = [("10", 2006, june), ("11", 2007, april), ("15", 2007, may)]                # 110.0, later 130.0
+    wages = [("100", 2006, june), ("105", 2007, april), ("115", 2007, may)]             # 105.0, later 110.0
+    tables = {
+        "food_prices": [(k, D(v), 1, dt.datetime(y, 6, 5), None, None, at) for k, (v, y, at) in enumerate(foods)],
+        "food_categories": [(1, "Milk", 1.0, "l")], "price_regions": [],
+        "payroll": [(k, D(v), 5958, 200, 100, "A", y, 1, at) for k, (v, y, at) in enumerate(wages)],
+        "industry_branches": [("A", "Farming")], "economies": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    found = runs.panel_vintages(spark, scratch_dir, f"{scratch_dir}/vintages")
+    assert [tuple(r) for r in found.collect()] == [(2007, 2007, 105.0, 110.0, 5.0, 20.0, 15.0)]
+    stored = spark.read.parquet(f"{scratch_dir}/vintages")
+    assert {(r.vintage, r.year_id) for r in stored.collect()} == {(2007, 2006), (2007, 2007)}
+
+
+def test_cleaning_is_shown_beside_the_raw_mean(spark):
+    schema = "food_category string, industry string, year_id int, avg_price decimal(18,2), avg_wages decimal(18,0)"
+    raw = spark.createDataFrame([("Milk", None, 2006, D("20"), None), (None, "Mining", 2006, None, D(300)),
+                                 ("Wine", None, 2006, D("0"), None), ("Rice", None, 2006, D("5"), None)], schema)
+    clean = spark.createDataFrame([("Milk", None, 2006, D("15"), None), (None, "Mining", 2006, None, D(300)),
+                                   ("Wine", None, 2006, D("9"), None)], schema)
+    found = {r[0] or r[1]: tuple(r)[3:] for r in revisions.compare_panels(raw, clean).collect()}
+    assert found == {"Milk": (D(20), D(15), -25.0), "Mining": (D(300), D(300), 0.0),
+                     "Wine": (D(0), D(9), None), "Rice": (D(5), None, None)}
