@@ -1,8 +1,10 @@
 """Find license notices in documents by an exact set-similarity join with known notices.
 
-A text block (a line) holds a notice when it has at least ``threshold`` of the
-notice's distinct words.  Comparing every block with every notice is avoided by the
-usual filters of such joins.  Words are ordered by how rare they are in the corpus.
+A text block holds a notice when it has at least ``threshold`` of the notice's distinct
+words.  Blocks are lines and, since notices are mostly wrapped, overlapping runs of
+words across line ends; in a run, the words must also stand close together: within
+:data:`SPREAD` times the notice's length.  Comparing every block with every notice is
+avoided by the usual filters of such joins.  Words are ordered by how rare they are in the corpus.
 A block that reaches the threshold must share one of the notice's few rarest words
 (prefix filter), must have enough words at all (length filter), and the places of a
 shared word in both ordered lists bound how many more words can be shared
@@ -29,6 +31,7 @@ from panelwise.llm.frames import keep, unpacked, whole_row
 
 APART = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WORD = "[^ ]+"
+SPREAD = 2  # leaves room for inserted words, such as a comment mark at the start of each line
 
 # Phrases that name a license, and the license's label.
 PHRASES = {
@@ -63,10 +66,20 @@ def _plain(text: str) -> Column:
                        string.ascii_lowercase + " " * len(APART))
 
 
+def _all_words(text: str) -> Column:
+    return F.array_remove(F.split(_plain(text), " "), "")
+
+
 def _words(text: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(_plain(text), " ")), "")
 
 
+def _most_shared(run: str, notice: str, span: str) -> Column:
+    """The most distinct words of ``notice`` that stand within ``span`` consecutive words of ``run``."""
+    return F.expr(f"array_max(transform(sequence(1, size({run})), "
+                  f"i -> size(array_intersect(slice({run}, i, {span}), {notice}))))")
+
+
 def _phrase(words: str) -> str:
     return f"(?<![^ ]){' +'.join(words.split())}(?![^ ])"
 
@@ -76,42 +89,56 @@ def _may_hold(text: str, words: str) -> Column:
     return reduce(lambda a, b: a & b, (F.contains(text, F.lit(word)) for word in words.split()))
 
 
-def notice_blocks(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9,
-                  key: str = "key") -> DataFrame:
-    """Blocks of ``docs`` (columns ``key`` and ``body``) that hold a notice: key, block, label, score."""
+def held_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9,
+                 key: str = "key") -> DataFrame:
+    """Licenses whose notices stand in ``docs`` (columns ``key`` and ``body``): key, label, score."""
     spark = docs.sparkSession
     table = (spark.createDataFrame([(k, text, label) for k, (text, label) in enumerate(notices.items())],
                                    "notice int, text string, label string")
-             .select("notice", "label", _words("text").alias("words")))
-    vocabulary = sorted({word for row in table.collect() for word in row["words"]})
-    blocks = keep(docs.select(key, F.posexplode(F.split("body", r"\n")).alias("block", "line"))
-                  .select(key, "block", _words("line").alias("words"))
-                  .select(key, "block", F.size("words").alias("n_words"),
-                          F.array_intersect("words", F.array(*map(F.lit, vocabulary))).alias("words"))
-                  .where(F.size("words") > 0), "license-blocks")
-    counts = {r["word"]: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+             .select("notice", "label", _words("text").alias("notice_words"),
+                     (F.size(_all_words("text")) * SPREAD).alias("span")))
+    known = table.collect()
+    vocabulary = sorted({word for row in known for word in row["notice_words"]})
+    own = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
+    lines = keep(docs.select(key, F.explode(F.split("body", r"\n")).alias("line"))
+                 .select(key, _words("line").alias("words"))
+                 .select(key, F.size("words").alias("n_words"), own.alias("words"))
+                 .where(F.size("words") > 0), "license-lines")
+    counts = {r["word"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
     rank = F.create_map(*[F.lit(x) for k, word in enumerate(order) for x in (word, k)])
 
     def ordered(words: str) -> Column:
         return F.array_sort(F.transform(words, lambda word: F.element_at(rank, word)))
 
-    wanted = (table.select("notice", "label", ordered("words").alias("notice_ranks"))
+    wanted = (table.withColumn("notice_ranks", ordered("notice_words"))
               .withColumn("n", F.size("notice_ranks"))
               .withColumn("needed", F.ceil(F.col("n") * F.lit(threshold) - 1e-9).cast("int")))
     prefixes = (wanted.select("*", F.posexplode("notice_ranks").alias("at", "rank"))
                 .where(F.col("at") <= F.col("n") - F.col("needed")))
-    rarest = [order[k] for k in prefixes.agg(F.collect_set("rank")).first()[0]]
-    ranked = (blocks.where(F.arrays_overlap("words", F.array(*map(F.lit, rarest))))
-              .withColumn("ranks", ordered("words")))
-    pairs = (ranked.select(key, "block", "n_words", "ranks", F.posexplode("ranks").alias("own_at", "rank"))
+    rarest = F.array(*[F.lit(order[k]) for k in prefixes.agg(F.collect_set("rank")).first()[0]])
+
+    # Each run is twice as long as the widest span and starts one span after the last, so every span lies in a run.
+    step = max(row["span"] for row in known)
+    starts = f"sequence(1, greatest(size(words) - {step}, 1), {step})"
+    runs = (docs.where(F.contains("body", F.lit("\n"))).select(key, _all_words("body").alias("words"))
+            .where(F.arrays_overlap("words", rarest))
+            .select(key, F.explode(F.expr(f"transform({starts}, i -> slice(words, i, {2 * step}))")).alias("run"))
+            .where(F.arrays_overlap("run", rarest))
+            .select(key, "run", F.array_distinct("run").alias("words"))
+            .select(key, F.size("words").alias("n_words"), own.alias("words"), "run"))
+    ranked = (lines.where(F.arrays_overlap("words", rarest)).withColumn("run", F.lit(None).cast("array<string>"))
+              .unionByName(runs).withColumn("ranks", ordered("words")))
+    pairs = (ranked.select(key, "n_words", "ranks", "run", F.posexplode("ranks").alias("own_at", "rank"))
              .join(prefixes, "rank")
              .where(F.col("n_words") >= F.col("needed"))
              .where(F.least("own_at", "at") + F.least(F.size("ranks") - F.col("own_at"), F.col("n") - F.col("at"))
                     >= F.col("needed")))
-    return (pairs.withColumn("shared", F.size(F.array_intersect("ranks", "notice_ranks")))
+    shared = F.size(F.array_intersect("ranks", "notice_ranks"))
+    return (pairs.where(shared >= F.col("needed"))
+            .withColumn("shared", F.when(F.col("run").isNull(), shared).otherwise(_most_shared("run", "notice_words", "span")))
             .where(F.col("shared") >= F.col("needed"))
-            .groupBy(key, "block", "label").agg(F.max(F.col("shared") / F.col("n")).alias("score")))
+            .groupBy(key, "label").agg(F.max(F.col("shared") / F.col("n")).alias("score")))
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
@@ -125,7 +152,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     # A row is known by its id and its text: rows equal in both have equal results.
     known = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
     key = F.to_json(known)
-    found = (notice_blocks(docs.select(key.alias("key"), F.col(text_column).alias("body")), notices, threshold)
+    found = (held_notices(docs.select(key.alias("key"), F.col(text_column).alias("body")), notices, threshold)
              .groupBy("key").agg(F.collect_set("label").alias("found"), F.max("score").alias("best")))
     any_phrase = "|".join(map(_phrase, phrases))
     maybe = reduce(lambda a, b: a | b, (_may_hold("body", p) for p in phrases))

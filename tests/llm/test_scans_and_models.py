@@ -35,6 +35,27 @@ def test_licenses(spark):
     assert scan_licenses(none(spark)).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+               "associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including "
+               "without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell",
+        "gpl": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU "
+               "General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\r\n# modification, are permitted provided "
+               "that the following conditions are\r\n# met:",
+        "lgpl": "dnl it under the terms of the GNU Lesser General\ndnl Public License as published by",
+    }
+    cases = {(label, before): f"{sentence(before, before)}\n{header}\n{sentence(7, 300)}"
+             for label, header in headers.items() for before in (0, 55, 110, 1000)}
+    apart = "\n".join(f"{word} {sentence(k, 12)}" for k, word in enumerate("released under the MIT license".split()))
+    docs = odd_documents(spark, *[(1000 + k, text, "en", "s0") for k, text in enumerate([*cases.values(), apart])])
+    rows = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
+    for k, (label, _) in enumerate(cases):
+        assert label in rows[1000 + k]["labels"].split(",") and rows[1000 + k]["score"] >= 0.9
+    assert rows[1000 + len(cases)]["labels"] == ""
+
+
 def test_automaton_finds_what_regular_expressions_find():
     by_hand = [(re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
                 lambda m: len(m[1]) >= 8),
