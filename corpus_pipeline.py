@@ -6,8 +6,8 @@ into shards.  Each stage reads what its predecessor stored, so a failed run can
 taken up at the stage that failed.
 
 A document whose source is to weigh more than its size is taken twice, so rows may
-repeat after mixing.  The filtering stages decide by id: documents that share an id go
-together, and documents without one stay.
+repeat after mixing.  The filtering stages judge each stored row on its own, whether its
+id is missing or other rows have it too.
 """
 
 from __future__ import annotations
@@ -19,22 +19,36 @@ from panelwise.llm import decontamination, mixing, queries, sharding, simhash
 from panelwise.llm.frames import keep, read
 
 
+ROW = "stored_row"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The stored ``docs`` with a key for each row: its id and its place; rows without an id sort last."""
+    return docs.withColumn(ROW, F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                                         F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.row_index").alias("row")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score reaches the bar."""
-    return docs.join(queries.poor_documents(spark, docs, root), "doc_id", "left_anti").select(docs.columns)
+    rows = _by_row(docs)
+    poor = queries.poor_documents(spark, rows, root, key=ROW, name=f"{ROW}.id")
+    return rows.join(poor, ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3, budget=2)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(keep(others, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    rows = _by_row(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, budget=2, id_column=ROW)
+    others = groups.where(F.col(ROW) != F.col("component_id")).select(ROW)
+    return rows.join(keep(others, "near-copies"), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.contained_items(docs, read(spark, root, "benchmark"))
-    return docs.join(keep(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = _by_row(docs)
+    leaks = decontamination.contained_items(rows, read(spark, root, "benchmark"), id_column=ROW)
+    return rows.join(keep(leaks.select(ROW).distinct(), "leaks"), ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -82,12 +82,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _quality_scores(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """doc_id and score of ``docs``, learned from the labelled ones; each text is read once."""
-    table = keep(quality.described(docs), "statistics")
-    known = read(spark, root, "labels").where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
-    labelled = keep(table.join(known, "doc_id").drop("doc_id"), "labelled-statistics")
-    return table.select("doc_id", quality.fit_quality(labelled, table.columns[1:]).score().alias("score"))
+def _quality_scores(spark: SparkSession, docs: DataFrame, root: str, key: str = "doc_id",
+                    name: str = "doc_id") -> DataFrame:
+    """``key`` and score of ``docs``, learned from those whose ``name`` is labelled; each text is read once."""
+    table = keep(quality.described(docs, key), "statistics")
+    known = (read(spark, root, "labels").where(~held_out(5, 0))
+             .select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")))
+    labelled = keep(table.join(known, F.col(name) == F.col("labelled_id")).drop(key, "labelled_id"), "labelled-statistics")
+    return table.select(key, quality.fit_quality(labelled, table.columns[1:]).score().alias("score"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -97,9 +99,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 
 
-def poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The ids among ``docs`` whose quality score is under the bar."""
-    return keep(_quality_scores(spark, docs, root).where(F.col("score") < GOOD_ENOUGH).select("doc_id").distinct(), "poor")
+def poor_documents(spark: SparkSession, docs: DataFrame, root: str, key: str = "doc_id", name: str = "doc_id") -> DataFrame:
+    """The values of ``key`` among ``docs`` whose quality score is under the bar; labels go by ``name``."""
+    scores = _quality_scores(spark, docs, root, key, name)
+    return keep(scores.where(F.col("score") < GOOD_ENOUGH).select(key).distinct(), "poor")
 
 
 def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
