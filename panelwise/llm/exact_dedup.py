@@ -33,6 +33,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# A file copied with its old time is new to the stream all the same.
+ANY_AGE = "36500d"
+
 
 def sha256(text: Column) -> Column:
     """The default digest."""
@@ -73,7 +76,8 @@ def exact_duplicates(spark: SparkSession, path: str, id_column: str = "doc_id",
         groups = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.max("place").alias("stays"))
     else:
         with _state_on_disk(spark):
-            arriving = _rows(spark.readStream.schema(table.schema).parquet(one_or_many), id_column, text_column, digest)
+            files = spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE).parquet(one_or_many)
+            arriving = _rows(files, id_column, text_column, digest)
             (arriving.groupBy("digest").agg(F.count("*"), F.max("place"))
              .writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
              .trigger(availableNow=True).start().awaitTermination())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -39,6 +42,17 @@ def test_exact_duplicates_with_any_digest(spark, scratch_dir):
     check_exact(weak.collect(), docs)
 
 
+def test_files_that_arrive_with_an_old_time_count(spark, scratch_dir):
+    table = f"{scratch_dir}/docs.parquet"
+    odd_documents(spark).write.parquet(table)
+    exact_duplicates(spark, table, state=f"{scratch_dir}/state")
+    before = set(glob.glob(f"{table}/part-*"))
+    odd_documents(spark, (900, "only in the late file", "en", "s0")).write.mode("append").parquet(table)
+    for file in set(glob.glob(f"{table}/part-*")) - before:
+        os.utime(file, (time.time() - 30 * 86400,) * 2)
+    check_exact(exact_duplicates(spark, table, state=f"{scratch_dir}/state").collect(), spark.read.parquet(table).collect())
+
+
 def test_exact_duplicates_of_nothing(spark, scratch_dir):
     none(spark).write.parquet(f"{scratch_dir}/docs.parquet")
     assert exact_duplicates(spark, f"{scratch_dir}/docs.parquet").count() == 0
