@@ -1,6 +1,7 @@
 """Find documents that contain benchmark items, however long the document around the item is.
 
-Both sides are read as sets of shingles of five words.  An item is contained in a
+Both sides are read as sets of shingles of five words; a shorter item is one shingle,
+looked for among the documents' runs of the same length.  An item is contained in a
 document when at least ``threshold`` of its shingles occur there.  Whole-document
 similarity can't show this, because a long document shares little with any short
 item; so the search goes by containment, with sketches sized to the items.
@@ -12,8 +13,7 @@ is missed.  Documents that hold a sketch value are candidates, and each candidat
 is verified by comparing the shingles themselves.
 
 Words are runs of letters, digits and non-ASCII characters, in lower case.
-Defined results: a missing or shorter text has no shingles, so items under five
-words match nothing; an item or document that occurs twice gives its pair once; a
+Defined results: a text without words has no shingles, so such items match nothing; an item or document that occurs twice gives its pair once; a
 missing id is an id like any other; empty tables give an empty result; other
 columns, whatever their names, are not read.
 """
@@ -45,22 +45,32 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, s
                     item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row per document and item it contains: both ids, shared and item_shingles, and containment."""
     phrase, hashed = "concat_ws(' ', {})", "xxhash64({})"
+
+    def own_shingles(words: str, one: str) -> Column:
+        return F.concat(*[F.when(F.col("length") == k, _shingles(words, k, one)).otherwise(F.array())
+                          for k in range(1, shingle + 1)])
+
+    def all_shingles(words: str, one: str) -> Column:
+        return F.concat(*[_shingles(words, k, one) for k in lengths])
+
     sets = keep(items.select(F.col(item_column).alias("item"), _words(item_text_column).alias("words"))
+                .where("words != array('')").withColumn("length", F.least(F.size("words"), F.lit(shingle)))
                 .withColumn("codes", F.transform("words", lambda word: F.xxhash64(word)))
-                .select("item", F.array_distinct(_shingles("words", shingle, phrase)).alias("phrases"),
-                        F.array_sort(F.array_distinct(_shingles("codes", shingle, hashed))).alias("hashes"))
+                .select("item", "length", F.array_distinct(own_shingles("words", phrase)).alias("phrases"),
+                        F.array_sort(F.array_distinct(own_shingles("codes", hashed))).alias("hashes"))
                 .withColumn("n", F.size("phrases")).where("n > 0")
                 .withColumn("needed", F.ceil(F.col("n") * F.lit(threshold) - 1e-9).cast("int")), "items")
+    lengths = [row["length"] for row in sets.select("length").distinct().collect()] or [shingle]
     sketches = keep(sets.select("item", F.explode(F.slice("hashes", F.lit(1), F.col("n") - F.col("needed") + 1)).alias("hash"))
                     .distinct(), "item-sketches")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"))
     hashes = (texts.select("id", F.transform(_words("body"), lambda word: F.xxhash64(word)).alias("codes"))
-              .select("id", F.explode(_shingles("codes", shingle, hashed)).alias("hash")))
+              .select("id", F.explode(all_shingles("codes", hashed)).alias("hash")))
     candidates = keep(hashes.join(sketches, "hash").select("id", "item").distinct(), "candidates")
     held = (texts.withColumnRenamed("id", "own").join(candidates, F.col("own").eqNullSafe(F.col("id")))
             .groupBy("id", F.xxhash64("body").alias("copy")).agg(F.first("body").alias("body"), F.collect_set("item").alias("found")))
     held = (held.select("id", F.explode("found").alias("item"), _words("body").alias("words"))
-            .select("id", "item", _shingles("words", shingle, phrase).alias("own_phrases")))
+            .select("id", "item", all_shingles("words", phrase).alias("own_phrases")))
     return (held.join(sets, "item")
             .withColumn("shared", F.size(F.array_intersect("phrases", "own_phrases")))
             .where(F.col("shared") >= F.col("needed"))

@@ -116,11 +116,11 @@ def test_contained_items(spark):
                          (None, sentence(902, 12), "en", "s0"), (503, "too short", "en", "s0"))
     found = contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
 
-    def runs(text):
-        words = (text or "").lower().replace(".", " ").split()
-        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    def runs(text, item):
+        words, n = (text or "").lower().replace(".", " ").split(), min(5, len((item or "").split()))
+        return {tuple(words[k:k + n]) for k in range(len(words) - n + 1)} if n else set()
 
     expected = {(d["doc_id"], i) for d in docs.collect() for i, text in items
-                if runs(text) and len(runs(text) & runs(d["text"])) >= 0.8 * len(runs(text))}
-    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected) == 4
+                if runs(text, text) and len(runs(text, text) & runs(d["text"], text)) >= 0.8 * len(runs(text, text))}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected) == 5
     assert contained_items(none(spark), spark.createDataFrame(items, "item_id long, text string")).count() == 0
