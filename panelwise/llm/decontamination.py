@@ -6,8 +6,7 @@ document when at least ``threshold`` of its shingles occur there.  Whole-documen
 similarity can't show this, because a long document shares little with any short
 item; so the search goes by containment, with sketches sized to the items.
 
-Items are partitioned by size.  Items of n shingles are represented by their
-k smallest hashes (a MinHash sketch), where k = n - ceil(threshold * n) + 1: a
+An item of n shingles is represented by its k smallest hashes, where k = n - ceil(threshold * n) + 1: a
 document that lacks all k lacks too many shingles to contain the item, so no match
 is missed.  Documents that hold a sketch value are candidates, and each candidate
 is verified by comparing the shingles themselves.
