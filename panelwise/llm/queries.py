@@ -1,16 +1,19 @@
-"""Jobs over a folder of source tables: each applies one operator to all of ``documents``.
+"""Jobs over a folder of source tables: each applies one operator to a whole table.
 
-Every job takes a SparkSession and the folder that holds ``documents``, ``labels`` and
-``benchmark``, and returns a DataFrame with one or more rows per document.
+Every job takes a SparkSession and the folder that holds ``documents``, ``labels``,
+``benchmark`` and ``embeddings``, and returns a DataFrame with one or more rows per
+document or vector.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm import (decontamination, exact_dedup, language, licenses, mixing, quality, secrets, sharding,
-                           simhash, tokens)
+                           simhash, tokens, toxicity, vector_codes)
 from panelwise.llm.frames import keep, read, word_count
 from panelwise.sources.tables import table_path
 
@@ -18,6 +21,7 @@ MIXTURE_WEIGHTS = (3, 1, 2)
 MIXTURE_BUDGET = 1.5
 MIXTURE_REPEATS = 2
 GOOD_ENOUGH = 0.3
+TOXIC_FROM = 0.7
 BASE_SECRETS = ("assign", "access", "hex")
 
 
@@ -113,3 +117,23 @@ def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which one of those with equal text stays."""
     return exact_dedup.exact_duplicates(spark, table_path(root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte code of every usable embedding, with its error, the error of its label and a digest of the codebooks."""
+    coded, codebooks = vector_codes.vector_codes(read(spark, root, "embeddings"))
+    coded = keep(coded.select("vec_id", "label", "code", "error"), "codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the confirmed toxic ones and unlabelled text."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    judged = read(spark, root, "labels").where(~held_out(3, 1) & F.col("toxic").isin(0, 1))
+    prior = judged.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.learn_toxicity(docs, judged.where("toxic = 1").select("doc_id"), prior)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
