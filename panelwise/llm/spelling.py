@@ -38,6 +38,12 @@ def count_words(docs: DataFrame, text_column: str = "text", letters: int = 7, co
     return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= count)
 
 
+def letter_set(word: Column) -> Column:
+    """The letters of ``word`` as bits of a long; some letters share a bit."""
+    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"),
+                       lambda bits, letter: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair of near words once, the shorter one as ``a``, with their counts ``a_n`` and ``b_n``."""
     length = F.length("word")
@@ -55,13 +61,17 @@ def near_words(words: DataFrame) -> DataFrame:
                        for gram, position in ((F.left("word", half), F.lit(0)), (F.right("word", half), length - half + more))])
     # A partner of the same length has chunks of half the letters, and one that is a letter shorter may have smaller ones.
     smaller = F.floor((length - 1) / 2).cast("int")
-    a = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.inline(chunks))
-    b = words.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.inline(
+    a = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), letter_set(F.col("word")).alias("a_set"),
+                     F.inline(chunks))
+    b = words.select(F.col("word").alias("b"), F.col("n").alias("b_n"), letter_set(F.col("word")).alias("b_set"), F.inline(
         F.when(half == smaller, grams(half)).otherwise(F.concat(grams(half), grams(smaller)))))
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
     size = F.length("gram")
     found_before = (F.col("position") > 0) & (F.left("a", size) == F.left("b", size))
-    return (a.join(b, ["gram", "position", "size"]).where(once & ~found_before & (F.levenshtein("a", "b", 1) == 1))
+    # One edit adds a letter and removes another at most; that rules out most pairs before their distance is computed.
+    alike = F.bit_count(F.col("a_set").bitwiseXOR(F.col("b_set"))) <= 2
+    return (a.join(b, ["gram", "position", "size"])
+            .where(alike & once & ~found_before & (F.levenshtein("a", "b", 1) == 1))
             .select("a", "a_n", "b", "b_n"))
 
 

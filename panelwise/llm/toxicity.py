@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from panelwise.llm.frames import keep, unpacked, whole_row
 
 WORD = re.compile(r"[^\W\d_]+")
-STEMS = range(3, 9)
+STEMS = (3, 5, 7)
 ALL = ""
 SCALE = 100.0
 
@@ -54,12 +54,13 @@ def _count(texts: DataFrame, known: Broadcast | None = None) -> DataFrame:
     return texts.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
-def telling_stems(confirmed: DataFrame, texts: DataFrame, share: float = 0.01, least: int = 2, clarity: float = 4.0) -> list[str]:
+def telling_stems(confirmed: DataFrame, texts: DataFrame, share: float = 0.01, least: int = 2, clarity: float = 4.0,
+                  times: float = 3.0) -> list[str]:
     """Stems that occur in ``confirmed`` texts clearly more often than in ``texts``, both with a column ``text``.
 
     Stems in under ``share`` of the confirmed texts aren't considered; that bounds their
-    number however many texts there are.  ``clarity`` is the distance from the expected
-    number, in standard deviations.
+    number however many texts there are.  A telling stem occurs ``times`` as often as
+    expected, and at least ``clarity`` standard deviations more.
     """
     often = keep(_count(confirmed), "toxic-stems")
     size = often.where(F.col("stem") == ALL).agg(F.sum("n")).first()[0] or 0
@@ -69,7 +70,7 @@ def telling_stems(confirmed: DataFrame, texts: DataFrame, share: float = 0.01, l
     known = texts.sparkSession.sparkContext.broadcast(frozenset([*often.index, ALL]))
     everywhere = _count(texts, known).toPandas().set_index("stem")["n"]
     expected = size * (everywhere.reindex(often.index).fillna(0) + 1) / (everywhere[ALL] + 1)
-    return sorted(often.index[often - expected > clarity * np.sqrt(expected)])
+    return sorted(often.index[(often > times * expected) & (often - expected > clarity * np.sqrt(expected))])
 
 
 def _shares(batches: Iterator[pd.Series], stems: list[str]) -> Iterator[list[dict[int, float]]]:
@@ -124,7 +125,7 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def learn_toxicity(docs: DataFrame, confirmed_ids: DataFrame, prior: float, sample: int = 50_000,
+def learn_toxicity(docs: DataFrame, confirmed_ids: DataFrame, prior: float, sample: int = 20_000,
                    id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Learn from all ``docs`` as unlabelled texts and from those whose id is in the only column of ``confirmed_ids``.
 
