@@ -129,11 +129,17 @@ def learn_toxicity(docs: DataFrame, confirmed_ids: DataFrame, prior: float, samp
                    id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Learn from all ``docs`` as unlabelled texts and from those whose id is in the only column of ``confirmed_ids``.
 
-    ``prior`` is the share of toxic texts among all.  The weights are fitted to at most
-    ``sample`` confirmed and ``sample`` unlabelled texts.
+    ``prior`` is the share of toxic texts among all.  At most ``sample`` confirmed texts are
+    used, and the weights are fitted to them and to as many unlabelled ones.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    confirmed = texts.join(confirmed_ids.toDF("id"), "id", "left_semi")
+
+    def some(ids: DataFrame) -> DataFrame:
+        """The texts of at most ``sample`` of the ``ids``, few enough to be sent to every task."""
+        chosen = keep(ids.orderBy(F.xxhash64("id"), "id").limit(sample).distinct(), "sample")
+        return texts.join(F.broadcast(chosen), "id", "left_semi")
+
+    confirmed = some(confirmed_ids.toDF("id"))
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     stems = telling_stems(confirmed, texts)
 
@@ -141,13 +147,12 @@ def learn_toxicity(docs: DataFrame, confirmed_ids: DataFrame, prior: float, samp
     def shares(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         return map(pd.Series, _shares(batches, stems))
 
-    def some(of: DataFrame) -> list[dict[int, float]]:
-        chosen = keep(of.select("id").orderBy(F.xxhash64("id"), "id").limit(sample), "sample")
-        return [r.found for r in of.join(chosen.distinct(), "id", "left_semi").select(shares("text").alias("found")).collect()]
+    def described(some_texts: DataFrame) -> list[dict[int, float]]:
+        return [r.found for r in some_texts.select(shares("text").alias("found")).collect()]
 
     if not stems:
         return ToxicityModel([], np.array([np.log(prior / (1 - prior))]))
-    return ToxicityModel(stems, fit(some(confirmed), some(texts), len(stems), prior))
+    return ToxicityModel(stems, fit(described(confirmed), described(some(texts.select("id"))), len(stems), prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
