@@ -72,10 +72,14 @@ def fte_wage_premium(payroll: DataFrame, industry_branches: DataFrame) -> DataFr
                        change_pct("wage_fte", "wage_physical", WAGE_SCALE).alias("premium_pct"))
 
 
+def late_report() -> Column:
+    """Whether a payroll report arrived on or after 1 May of the year after its own."""
+    return F.col("reported_at") >= F.make_timestamp_ntz(F.col("payroll_year") + 1, F.lit(5), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
 def late_wage_effect(payroll: DataFrame, industry_branches: DataFrame) -> DataFrame:
     """Per industry name and year: how reports that arrive from 1 May of the next year on shift the mean wage."""
-    closed = F.make_timestamp_ntz(F.col("payroll_year") + 1, F.lit(5), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    cells = _industry_cells(payroll.withColumn("late", F.col("reported_at") >= closed), industry_branches,
+    cells = _industry_cells(payroll.withColumn("late", late_report()), industry_branches,
                             AVERAGE_WAGE, PHYSICAL_PERSONS, "late")
     on_time = ~F.col("late")
     sums = cells.groupBy("industry", "year").agg(

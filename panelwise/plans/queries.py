@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.operators import gdp, growth, panel_stats, payroll_stats, purchasing, quality, quotes
+from panelwise.operators import gdp, growth, known_prices, panel_stats, payroll_stats, purchasing, quality, quotes
 from panelwise.plans.study import Study
 from panelwise.sources.tables import load_tables, read_table
 
@@ -342,6 +342,12 @@ def regional_purchasing_power(spark: SparkSession, root: str) -> DataFrame:
                                                 quotes.regional_annual_prices(t.food_prices, t.food_categories))
 
 
+def prices_known_at_report(spark: SparkSession, root: str) -> DataFrame:
+    """The latest milk and bread price known when each regional wage report arrived, and what the wage bought."""
+    t = load_tables(spark, root)
+    return known_prices.prices_known_at_report(read_table(spark, root, "regional_payroll"), t.food_prices, t.food_categories)
+
+
 def price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of quoted prices per category and year."""
     t = load_tables(spark, root)

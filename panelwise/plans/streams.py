@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.sources.sinks import fresh_location
 from panelwise.sources.tables import load_tables, table_pattern
-from panelwise.streaming import annual
+from panelwise.streaming import annual, arrivals
 
 
 def _locations(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -49,3 +49,19 @@ def late_quote_alerts_stream(spark: SparkSession, root: str, out: str | None = N
                                        out, checkpoint, glob=glob)
     q.awaitTermination()
     return spark.read.parquet(out)
+
+
+def silent_region_alerts_stream(spark: SparkSession, root: str, out: str | None = None,
+                                checkpoint: str | None = None, glob: str | None = None) -> DataFrame:
+    """Regions that stopped reporting prices for more than four weeks, found while quote files arrive in ``root``."""
+    out, checkpoint = _locations(spark, "silent_region_alerts_stream", out, checkpoint)
+    arrivals.start_silent_regions(spark, table_pattern(root, "food_prices"), out, checkpoint, glob=glob).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def report_bursts_stream(spark: SparkSession, root: str, out: str | None = None,
+                         checkpoint: str | None = None, glob: str | None = None) -> DataFrame:
+    """Bursts in which each region's payroll reports arrive, late ones apart, while report files arrive in ``root``."""
+    out, checkpoint = _locations(spark, "report_bursts_stream", out, checkpoint)
+    arrivals.start_report_bursts(spark, table_pattern(root, "regional_payroll"), out, checkpoint, glob=glob).awaitTermination()
+    return spark.read.parquet(out)

@@ -39,8 +39,9 @@ def fact_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return r.parquet(folder)
 
 
-def _run(agg: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool) -> StreamingQuery:
+def run_complete(agg: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                 available_now: bool) -> StreamingQuery:
+    """Start a query that hands the whole result of ``agg`` to ``on_batch`` after every micro-batch."""
     w = (agg.writeStream.outputMode("complete").foreachBatch(on_batch)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -69,7 +70,7 @@ def start_annual_prices(spark: SparkSession, folder: str, food_categories: DataF
     def write(batch: DataFrame, batch_id: int) -> None:
         store(_price_result(batch), out)
 
-    return _run(price_state(quotes, food_categories), write, checkpoint, available_now)
+    return run_complete(price_state(quotes, food_categories), write, checkpoint, available_now)
 
 
 def start_annual_wages(spark: SparkSession, folder: str, industry_branches: DataFrame, out: str,
@@ -88,7 +89,7 @@ def start_annual_wages(spark: SparkSession, folder: str, industry_branches: Data
         store(batch.select("industry", "year", "n_reports",
                            mean_decimal("value_sum", "n_reports", 2, 0).alias("avg_wages")), out)
 
-    return _run(agg, write, checkpoint, available_now)
+    return run_complete(agg, write, checkpoint, available_now)
 
 
 def late_quote_alerts(state: DataFrame) -> DataFrame:
@@ -131,4 +132,4 @@ def start_late_quote_alerts(spark: SparkSession, folder: str, food_categories: D
     def write(batch: DataFrame, batch_id: int) -> None:
         store(late_quote_alerts(batch), out)
 
-    return _run(price_state(quotes, food_categories, month), write, checkpoint, available_now)
+    return run_complete(price_state(quotes, food_categories, month), write, checkpoint, available_now)

@@ -22,7 +22,12 @@ STORED = {
     "panel_vintages": runs.panel_vintages,
     "cleaned_panel_build": runs.cleaned_panel_build,
 }
-STREAMS = {"annual_prices_stream": streams.annual_prices_stream, "annual_wages_stream": streams.annual_wages_stream}
+STREAMS = {
+    "annual_prices_stream": streams.annual_prices_stream,
+    "annual_wages_stream": streams.annual_wages_stream,
+    "silent_region_alerts_stream": streams.silent_region_alerts_stream,
+    "report_bursts_stream": streams.report_bursts_stream,
+}
 
 
 def duck_rows(root: str, sql: str) -> list:
