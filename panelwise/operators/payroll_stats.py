@@ -72,6 +72,23 @@ def fte_wage_premium(payroll: DataFrame, industry_branches: DataFrame) -> DataFr
                        change_pct("wage_fte", "wage_physical", WAGE_SCALE).alias("premium_pct"))
 
 
+def wages_without_gaps(quarterly: DataFrame) -> DataFrame:
+    """Quarterly wages per industry from its first known quarter to its last, missing ones filled and marked.
+
+    A missing quarter lies on the straight line between the nearest known ones around it.
+    """
+    known = (quarterly.where(F.col("avg_wages").isNotNull() & F.col("quarter").between(1, 4))
+             .select("industry", "avg_wages", (F.col("year") * 4 + F.col("quarter") - 1).alias("at")))
+    after = Window.partitionBy("industry").orderBy("at")
+    spans = known.select("industry", "avg_wages", "at", F.coalesce(F.lead("at").over(after), F.col("at") + 1).alias("next_at"),
+                         F.coalesce(F.lead("avg_wages").over(after), "avg_wages").alias("next_wages"))
+    every = spans.withColumn("now", F.explode(F.sequence("at", F.col("next_at") - 1)))
+    line = half_up_div((F.col("avg_wages") * (F.col("next_at") - F.col("now")) + F.col("next_wages") * (F.col("now") - F.col("at")))
+                       .cast("decimal(38,0)"), (F.col("next_at") - F.col("at")).cast("decimal(38,0)"))
+    return every.select("industry", F.floor(F.col("now") / 4).cast("int").alias("year"), (F.col("now") % 4 + 1).alias("quarter"),
+                        line.cast("decimal(18,0)").alias("avg_wages"), (F.col("now") > F.col("at")).alias("filled"))
+
+
 def late_report() -> Column:
     """Whether a payroll report arrived on or after 1 May of the year after its own."""
     return F.col("reported_at") >= F.make_timestamp_ntz(F.col("payroll_year") + 1, F.lit(5), F.lit(1), F.lit(0), F.lit(0), F.lit(0))

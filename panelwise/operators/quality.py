@@ -64,11 +64,15 @@ def valid_price_quotes(food_prices: DataFrame, food_categories: DataFrame) -> Da
     return r.select(*cols, quote_year().alias("year")).dropDuplicates(["price_id"])
 
 
-def clean_price_quotes(food_prices: DataFrame, food_categories: DataFrame, outliers: DataFrame) -> DataFrame:
-    """What a panel needs of the valid quotes, each once, without those whose price_id is in ``outliers``."""
+def distinct_price_quotes(food_prices: DataFrame, food_categories: DataFrame) -> DataFrame:
+    """What statistics need of the valid quotes, each once; copies collapse before they are shuffled."""
     r = price_quote_reasons(food_prices, food_categories).where(F.col("reason").isNull())
-    return (r.select("price_id", "category_code", "date_from", "value").distinct()
-            .join(outliers, "price_id", "left_anti"))
+    return r.select("price_id", "category_code", "region_code", "date_from", "value").distinct()
+
+
+def clean_price_quotes(food_prices: DataFrame, food_categories: DataFrame, outliers: DataFrame) -> DataFrame:
+    """:func:`distinct_price_quotes` without those whose price_id is in ``outliers``."""
+    return distinct_price_quotes(food_prices, food_categories).join(outliers, "price_id", "left_anti")
 
 
 def payroll_reasons(payroll: DataFrame, industry_branches: DataFrame) -> DataFrame:

@@ -42,6 +42,21 @@ def regional_annual_prices(food_prices: DataFrame, food_categories: DataFrame) -
                         _mean_price().alias("avg_price"), F.col("value_n").alias("n_quotes"))
 
 
+def price_totals_by_level(food_prices: DataFrame, food_categories: DataFrame) -> DataFrame:
+    """Number, exact sum and mean of prices for every mix of region, category name and year, each given or totalled.
+
+    Quotes are reduced to cells once; subtotals and the grand total add up cells.  The
+    ``all_`` columns tell a total from the national quotes, whose region is NULL too.
+    """
+    cells = merge_by_name(_named_cells(food_prices, food_categories, "region_code"), "region_code", "year")
+    levels = {"all_regions": "region_code", "all_categories": "food_category", "all_years": "year"}
+    sums = cells.where(F.col("value_n") > 0).cube(*levels.values()).agg(
+        F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"),
+        *[(F.grouping(c) == 1).alias(total) for total, c in levels.items()])
+    return sums.select(*levels, *levels.values(), F.col("value_n").alias("n_quotes"),
+                       F.col("value_sum").cast("decimal(38,2)").alias("total_value"), _mean_price().alias("avg_price"))
+
+
 def regional_price_index(regional: DataFrame) -> DataFrame:
     """Year-over-year index per (region, category); the national group pairs like a region."""
     p = with_previous(regional.where(F.col("food_category").isNotNull()),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.operators import gdp, growth, known_prices, panel_stats, payroll_stats, purchasing, quality, quotes
+from panelwise.operators import code_repair, gdp, growth, known_prices, overlaps, panel_stats, payroll_stats, price_levels, purchasing, quality, quotes
 from panelwise.plans.study import Study
 from panelwise.sources.tables import load_tables, read_table
 
@@ -328,10 +328,33 @@ def late_quote_effect(spark: SparkSession, root: str) -> DataFrame:
     return quotes.late_quote_effect(t.food_prices, t.food_categories)
 
 
+def _clean_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Valid quotes without outliers, each once."""
+    t = load_tables(spark, root)
+    return quality.clean_price_quotes(t.food_prices, t.food_categories,
+                                      quotes.price_outliers(t.food_prices, t.food_categories).select("price_id"))
+
+
+def price_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a food's price level shifted for good."""
+    return price_levels.price_change_points(_clean_quotes(spark, root), load_tables(spark, root).food_categories)
+
+
+def regional_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """How dear each region is per year, whichever foods it sells."""
+    return price_levels.regional_price_levels(_clean_quotes(spark, root), load_tables(spark, root).price_regions)
+
+
+def price_totals_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Exact price means and counts for every mix of region, category and year, with all subtotals."""
+    t = load_tables(spark, root)
+    return quotes.price_totals_by_level(t.food_prices, t.food_categories)
+
+
 def monthly_food_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Food prices of each month against the same month a year earlier, like with like."""
     t = load_tables(spark, root)
-    return quotes.monthly_food_inflation(quality.valid_price_quotes(t.food_prices, t.food_categories),
+    return quotes.monthly_food_inflation(quality.distinct_price_quotes(t.food_prices, t.food_categories),
                                          quotes.price_outliers(t.food_prices, t.food_categories))
 
 
@@ -365,6 +388,11 @@ def latest_quote_per_cell(spark: SparkSession, root: str) -> DataFrame:
     return quotes.latest_quote_per_cell(load_tables(spark, root).food_prices)
 
 
+def overlapping_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes whose survey period overlaps that of others of their category and region, and how far prices disagree."""
+    return overlaps.overlapping_surveys(load_tables(spark, root).food_prices)
+
+
 def price_quote_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Quotes collapsed over exact reloads and resends under a new id."""
     return quotes.price_quote_dedup(load_tables(spark, root).food_prices)
@@ -376,6 +404,15 @@ def unmatched_codes_report(spark: SparkSession, root: str) -> DataFrame:
     return quotes.unmatched_codes(t.food_prices, t.food_categories, t.payroll, t.industry_branches)
 
 
+def code_repair_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Likely right codes for miswritten region and industry codes, which the study's joins drop."""
+    t = load_tables(spark, root)
+    by_region = [(t.food_prices, "price_id", "food_prices"), (read_table(spark, root, "regional_payroll"), "report_id", "regional_payroll")]
+    found = [code_repair.suggest_codes(facts, "region_code", key, t.price_regions, "region_code", source) for facts, key, source in by_region]
+    return found[0].unionByName(found[1]).unionByName(
+        code_repair.suggest_codes(t.payroll, "industry_branch_code", "payroll_id", t.industry_branches, "code", "payroll"))
+
+
 def category_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Category names that merge several codes, or would once case, blanks and Unicode form are ignored."""
     return quotes.category_name_conflicts(load_tables(spark, root).food_categories)
@@ -401,6 +438,11 @@ def quarterly_wages(spark: SparkSession, root: str) -> DataFrame:
     return payroll_stats.quarterly_wages(t.payroll, t.industry_branches)
 
 
+def wages_without_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly wages per industry as an unbroken series, filled quarters marked."""
+    return payroll_stats.wages_without_gaps(quarterly_wages(spark, root))
+
+
 def quarter_over_quarter_wages(spark: SparkSession, root: str) -> DataFrame:
     """Wage change per industry from each quarter to the one before."""
     return payroll_stats.quarter_over_quarter(quarterly_wages(spark, root))

@@ -179,7 +179,7 @@ def growth_vs_prev_gdp(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or fresh_location(spark, "export")
     study = Study.load(spark, root)
-    lagged = study.growth_vs_gdp(1)
+    lagged = materialize(study.growth_vs_gdp(1).coalesce(1), "growth_vs_prev_gdp")
     export_csv(study.growth_vs_gdp(0), f"{out}/growth_vs_gdp")
     export_csv(lagged, f"{out}/growth_vs_prev_gdp")
     return lagged
