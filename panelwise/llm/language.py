@@ -3,16 +3,18 @@
 A language is known by how often its runs of three bytes occur (lower-cased UTF-8,
 everything but letters read as blanks).  A document is taken as a mixture of such
 languages.  Expectation-maximisation finds the proportions under which its text is
-most likely.  Then the languages are tried as growing sets, from the one with the
-largest share upwards; the set with the best likelihood, less a penalty for each
-further language that grows with the logarithm of the text's length, is chosen.
+most likely.  Then languages are added one by one, from the one with the largest share
+downwards, until the likelihood, less a penalty for each further language that grows
+with the logarithm of the text's length, stops rising.
 
 Counts of all labelled texts are summed by Spark; the model has at most
 :data:`CODES` numbers per language, whatever the size of the corpus.
 
 Defined results: a missing text and one without any letter are ``und`` with score 0,
 as is every text when no labelled text exists; missing labels are not learned from;
-rows that occur twice are judged twice; an empty table gives an empty result.
+rows that occur twice are judged twice; of languages with equal shares, the first in
+code-point order leads; input columns named like an output column are replaced by it;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -76,8 +78,8 @@ def learn_languages(docs: DataFrame, language_column: str = "lang", text_column:
 
 
 def _fit(chances: np.ndarray, n: np.ndarray, sizes: np.ndarray, allowed: np.ndarray,
-         rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions of the allowed languages (one row each) and log-likelihoods, for many documents at once."""
+         rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Proportions of the allowed languages (one row each), log-likelihoods, and how much any proportions could add to those."""
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     words = np.add.reduceat(n, starts)
     share = (allowed / allowed.sum(axis=0)).astype(np.float32)
@@ -87,33 +89,33 @@ def _fit(chances: np.ndarray, n: np.ndarray, sizes: np.ndarray, allowed: np.ndar
         part *= n / part.sum(axis=0)
         share = np.add.reduceat(part, starts, axis=1) / words
     mixed = (chances * np.repeat(share, sizes, axis=1)).sum(axis=0)
-    return share, np.add.reduceat(n * np.log(mixed), starts, dtype=np.float64)
+    # The likelihood is concave, so its slope towards the best single language bounds what is left to gain.
+    slope = np.add.reduceat(chances * (n / mixed), starts, axis=1).max(axis=0)
+    return share, np.add.reduceat(n * np.log(mixed), starts, dtype=np.float64), slope - words
 
 
-def proportions(grams: list[tuple[np.ndarray, np.ndarray]], model: LanguageModel, penalty: float = 2.0,
-                least: float = 0.05) -> np.ndarray:
-    """One row of language proportions for each document's trigrams.
-
-    Languages with a share under ``least`` in a first fit of all languages are not tried.
-    """
+def proportions(grams: list[tuple[np.ndarray, np.ndarray]], model: LanguageModel, penalty: float = 2.0) -> np.ndarray:
+    """One row of language proportions for each document's trigrams; each document is judged by itself."""
     def block(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         some = [grams[k] for k in chosen]
         return (model.chances[:, np.concatenate([codes for codes, _ in some])],
                 np.concatenate([n for _, n in some]).astype(np.float32), np.array([len(codes) for codes, _ in some]))
 
-    free, _ = _fit(*block(np.arange(len(grams))), np.ones((len(model.languages), len(grams))), rounds=6)
+    every = block(np.arange(len(grams)))
+    free, most, gap = _fit(*every, np.ones((len(model.languages), len(grams))), rounds=6)
     rank = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0, kind="stable")
-    out = (rank == 0).astype(np.float32)
-    several = np.flatnonzero((free >= least).sum(axis=0) > 1)
-    if len(several):
-        data, rank, free = block(several), rank[:, several], free[:, several]
-        length = np.log([grams[k][1].sum() for k in several])
-        best = np.full(len(several), -np.inf)
-        for size in range(1, int((free >= least).sum(axis=0).max()) + 1):
-            share, likelihood = _fit(*data, rank < size, rounds=15 if size > 1 else 0)
-            value = likelihood - penalty * (size - 1) * length
-            better = value > best
-            best[better], out[:, several[better]] = value[better], share[:, better]
+    cost = penalty * np.log([n.sum() for _, n in grams])
+    out, best, _ = _fit(*every, rank < 1, rounds=0)
+    # Where even the best mixture of all languages isn't worth a second one, none is tried.
+    growing = np.flatnonzero(most + gap - best > cost)
+    for size in range(2, len(model.languages) + 1):
+        if not len(growing):
+            break
+        share, likelihood, _ = _fit(*block(growing), rank[:, growing] < size, rounds=15)
+        value = likelihood - (size - 1) * cost[growing]
+        better = value > best[growing]
+        growing = growing[better]
+        best[growing], out[:, growing] = value[better], share[:, better]
     return out.T
 
 

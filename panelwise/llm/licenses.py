@@ -1,9 +1,9 @@
 """Find license notices in documents by an exact set-similarity join with known notices.
 
 A text block holds a notice when it has at least ``threshold`` of the notice's distinct
-words.  Blocks are lines and, since notices are mostly wrapped, overlapping runs of
-words across line ends; in a run, the words must also stand close together: within
-:data:`SPREAD` times the notice's length.  Comparing every block with every notice is
+words close together: within :data:`SPREAD` times the notice's length.  Blocks are
+overlapping runs of words; line ends don't matter, since notices are mostly wrapped.
+Comparing every block with every notice is
 avoided by the usual filters of such joins.  Words are ordered by how rare they are in the corpus.
 A block that reaches the threshold must share one of the notice's few rarest words
 (prefix filter), must have enough words at all (length filter), and the places of a
@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.frames import keep, unpacked, whole_row
+from panelwise.llm.frames import unpacked, whole_row
 
 APART = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WORD = "[^ ]+"
@@ -99,16 +99,13 @@ def held_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshol
                      (F.size(_all_words("text")) * SPREAD).alias("span")))
     known = table.collect()
     vocabulary = sorted({word for row in known for word in row["notice_words"]})
-    own = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
-    lines = keep(docs.select(key, F.explode(F.split("body", r"\n")).alias("line"))
-                 .select(key, _words("line").alias("words"))
-                 .select(key, F.size("words").alias("n_words"), own.alias("words"))
-                 .where(F.size("words") > 0), "license-lines")
-    counts = {r["word"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    every_known = F.array(*map(F.lit, vocabulary))
+    counts = {r["word"]: r["count"] for r in docs.select(F.explode(F.array_intersect(_words("body"), every_known)).alias("word"))
+              .groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
     rank = F.create_map(*[F.lit(x) for k, word in enumerate(order) for x in (word, k)])
 
-    def ordered(words: str) -> Column:
+    def ordered(words: Column | str) -> Column:
         return F.array_sort(F.transform(words, lambda word: F.element_at(rank, word)))
 
     wanted = (table.withColumn("notice_ranks", ordered("notice_words"))
@@ -121,22 +118,19 @@ def held_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshol
     # Each run is twice as long as the widest span and starts one span after the last, so every span lies in a run.
     step = max(row["span"] for row in known)
     starts = f"sequence(1, greatest(size(words) - {step}, 1), {step})"
-    runs = (docs.where(F.contains("body", F.lit("\n"))).select(key, _all_words("body").alias("words"))
+    runs = (docs.select(key, _all_words("body").alias("words"))
             .where(F.arrays_overlap("words", rarest))
             .select(key, F.explode(F.expr(f"transform({starts}, i -> slice(words, i, {2 * step}))")).alias("run"))
             .where(F.arrays_overlap("run", rarest))
             .select(key, "run", F.array_distinct("run").alias("words"))
-            .select(key, F.size("words").alias("n_words"), own.alias("words"), "run"))
-    ranked = (lines.where(F.arrays_overlap("words", rarest)).withColumn("run", F.lit(None).cast("array<string>"))
-              .unionByName(runs).withColumn("ranks", ordered("words")))
-    pairs = (ranked.select(key, "n_words", "ranks", "run", F.posexplode("ranks").alias("own_at", "rank"))
+            .select(key, "run", F.size("words").alias("n_words"), ordered(F.array_intersect("words", every_known)).alias("ranks")))
+    pairs = (runs.select(key, "n_words", "ranks", "run", F.posexplode("ranks").alias("own_at", "rank"))
              .join(prefixes, "rank")
              .where(F.col("n_words") >= F.col("needed"))
              .where(F.least("own_at", "at") + F.least(F.size("ranks") - F.col("own_at"), F.col("n") - F.col("at"))
                     >= F.col("needed")))
-    shared = F.size(F.array_intersect("ranks", "notice_ranks"))
-    return (pairs.where(shared >= F.col("needed"))
-            .withColumn("shared", F.when(F.col("run").isNull(), shared).otherwise(_most_shared("run", "notice_words", "span")))
+    return (pairs.where(F.size(F.array_intersect("ranks", "notice_ranks")) >= F.col("needed"))
+            .withColumn("shared", _most_shared("run", "notice_words", "span"))
             .where(F.col("shared") >= F.col("needed"))
             .groupBy(key, "label").agg(F.max(F.col("shared") / F.col("n")).alias("score")))
 

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,25 @@ from pyspark.sql import functions as F
 from panelwise.llm.frames import unpacked, whole_row
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern needs memory for every blank of a run, so long runs are cut off before it sees them.
+LONG_BLANK = regex.compile(r"\p{White_Space}{1000,}")
 SECTION = "array<struct<section:int,start:long,end:long,n_tokens:long,n_crossing:long>>"
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of ``text``; long runs of blanks are cut where the pattern would cut them.
+
+    It takes a run as one piece, but for the last blank, which may belong to the next word.
+    """
+    found, start = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [encoding.encode_to_numpy(text[start:run.start()]), encoding._encode_single_piece(text[run.start():end])]
+        start = end
+    found.append(encoding.encode_to_numpy(text[start:]))
+    return np.concatenate(found).astype(np.int64)
+
+
 def attribute(lengths: np.ndarray, ends: np.ndarray, crossing: str = "start") -> tuple[np.ndarray, np.ndarray]:
     """Tokens per section, and how many of them cross its end; both inputs are in bytes, ``ends`` ascending."""
     stop = np.cumsum(lengths)
@@ -71,7 +88,7 @@ def section_tokens(docs: DataFrame, vocabulary: str | None = None, crossing: str
                 ends = np.flatnonzero(data == 10) + 1
                 if not len(ends) or ends[-1] < len(data):
                     ends = np.append(ends, len(data))
-                n, over = attribute(length[encoding.encode_to_numpy(text)], ends, crossing)
+                n, over = attribute(length[encode(encoding, text)], ends, crossing)
                 places = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[ends].tolist()
                 out.append(list(zip(range(len(ends)), [0, *places], places, n.tolist(), over.tolist())))
             yield pd.Series(out)

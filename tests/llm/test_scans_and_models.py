@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from panelwise.llm.automaton import Automaton
-from panelwise.llm.language import identify_languages, learn_languages
-from panelwise.llm.licenses import scan_licenses
+from panelwise.llm.language import CODES, LanguageModel, identify_languages, learn_languages, proportions
+from panelwise.llm.licenses import NOTICES, SPREAD, held_notices, scan_licenses
 from panelwise.llm.quality import described, fit_quality, score_quality
 from panelwise.llm.secrets import RULES, find_secrets, scan_secrets
-from panelwise.llm.tokens import attribute, section_tokens
+from panelwise.llm.tokens import PIECES, attribute, section_tokens
 from tests.llm.rows import none, odd_documents, sentence
 
 
@@ -56,6 +58,34 @@ def test_wrapped_license_notices(spark):
     assert rows[1000 + len(cases)]["labels"] == ""
 
 
+def test_notices_equal_brute_force(spark):
+    """Every document against every notice, in every place; words scattered over a line or over lines are no notice."""
+    pick = random.Random(4)
+    texts = [f"{sentence(1, 9)} released {sentence(2, 30)} MIT {sentence(3, 20)} under the {sentence(4, 20)} license"]
+    for notice in NOTICES:
+        words = notice.split()
+        for gap in (0, 1, 3, 9):
+            some = [w for w in words if pick.random() > 0.06]
+            texts.append(sentence(gap, 40) + "".join(pick.choice([" ", "\n"]) + " ".join([*sentence(k, gap).split(), w])
+                                                     for k, w in enumerate(some)))
+
+    def plain(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+
+    want = []
+    for text in texts:
+        words, best = plain(text), {}
+        for notice, label in NOTICES.items():
+            known, span = set(plain(notice)), SPREAD * len(plain(notice))
+            best[label] = max(best.get(label, 0), max(len(known & set(words[k:k + span])) for k in range(len(words))) / len(known))
+        want.append({label: score for label, score in best.items() if score >= 0.9 - 1e-9})
+    docs = spark.createDataFrame(list(enumerate(texts)), "key int, body string")
+    found = {}
+    for row in held_notices(docs).collect():
+        found.setdefault(row["key"], {})[row["label"]] = pytest.approx(row["score"])
+    assert [found.get(k, {}) for k in range(len(texts))] == want and not want[0] and sum(map(bool, want)) > 15
+
+
 def test_automaton_finds_what_regular_expressions_find():
     by_hand = [(re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
                 lambda m: len(m[1]) >= 8),
@@ -125,3 +155,36 @@ def test_quality_of_held_out_texts(spark, data_dir):
     constant = fit_quality(known.where("label = 1"), names)
     assert {r["score"] for r in score_quality(odd, constant).collect()} == {1.0}
     assert score_quality(none(spark), fit_quality(known.limit(0), names)).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of token ranks")
+def test_long_blank_runs_are_counted(spark):
+    texts = [" " * 1_000_000 + "end", "a" + "\n" * 1_000_000, "a b" + " \n" * 700 + " c\nd", "one two\nthree"]
+    rows = section_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).groupBy("doc_id").sum("n_tokens").collect()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("whole", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    found = {r["doc_id"]: r["sum(n_tokens)"] for r in rows}
+    assert all(found[k] == len(encoding.encode(texts[k])) for k in (2, 3)) and len(found) == 4
+    # The pattern itself can't take these; a run is one piece, but for the last blank before a word.
+    whole = tiktoken.Encoding("run", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    assert found[0] == len(whole.encode(" " * 999_999)) + len(encoding.encode(" end"))
+    assert found[1] == 1 + len(whole.encode("\n" * 1_000_000))
+
+
+def test_languages_of_a_text_do_not_depend_on_its_neighbours():
+    pick = np.random.default_rng(5)
+    chances = pick.dirichlet(np.full(CODES, 0.02), 5).astype(np.float32) * 0.99 + np.float32(0.01 / CODES)
+    model = LanguageModel(tuple("abcde"), chances / chances.sum(axis=1, keepdims=True))
+
+    def text(*sizes):
+        counts = sum(pick.multinomial(n, p / p.sum()) for n, p in zip(sizes, model.chances.astype(float)))
+        return np.flatnonzero(counts), counts[counts > 0]
+
+    sizes = [(300,), (7_680, 320), (0, 50, 50), (400, 400, 400, 400, 400), (0, 0, 90_000, 900), (20,), (0, 3000, 1000)]
+    texts = [text(*s) for s in sizes]
+    together = proportions(texts, model)
+    for k, size in enumerate(sizes):
+        assert (proportions([texts[k]], model)[0] == together[k]).all()
+        want = np.array([*size, 0, 0, 0, 0][:5]) / sum(size)
+        assert ((together[k] > 0) == (want > 0)).all() and abs(together[k] - want).max() < 0.1
