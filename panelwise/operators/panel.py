@@ -52,6 +52,11 @@ def price_cells(food_prices: DataFrame, *extra_keys: str | Column) -> DataFrame:
     )
 
 
+def roll_up_cells(cells: DataFrame) -> DataFrame:
+    """Cells by (category_code, year) from cells with further keys; sums and counts add up exactly."""
+    return cells.groupBy("category_code", "year").agg(*[F.sum(c).alias(c) for c in ("value_sum", "value_n", "n_rows")])
+
+
 def name_prices(cells: DataFrame, food_categories: DataFrame) -> DataFrame:
     """Attach category names to price cells; null and unknown codes drop (inner join)."""
     cats = food_categories.select(F.col("code").alias("category_code"),

@@ -37,7 +37,12 @@ def _mean_price(sum_col: str = "value_sum", n_col: str = "value_n") -> Column:
 
 def regional_annual_prices(food_prices: DataFrame, food_categories: DataFrame) -> DataFrame:
     """Mean price per region (NULL = national quotes), category name and year."""
-    cells = merge_by_name(_named_cells(food_prices, food_categories, "region_code"), "region_code", "year")
+    return regional_prices_from_cells(price_cells(food_prices, "region_code"), food_categories)
+
+
+def regional_prices_from_cells(regional_cells: DataFrame, food_categories: DataFrame) -> DataFrame:
+    """:func:`regional_annual_prices` from quotes already reduced to cells by category code, year and region."""
+    cells = merge_by_name(name_prices(regional_cells, food_categories), "region_code", "year")
     return cells.select("region_code", "food_category", "year",
                         _mean_price().alias("avg_price"), F.col("value_n").alias("n_quotes"))
 

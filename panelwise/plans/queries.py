@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.operators import code_repair, gdp, growth, known_prices, overlaps, panel_stats, payroll_stats, price_levels, purchasing, quality, quotes
+from panelwise.operators import (code_repair, gdp, growth, known_prices, overlaps, panel, panel_stats, payroll_stats,
+                                 price_levels, purchasing, quality, quotes)
 from panelwise.plans.study import Study
+from panelwise.sources.sinks import materialize
 from panelwise.sources.tables import load_tables, read_table
 
 
@@ -281,7 +283,10 @@ def regional_basket_cost(spark: SparkSession, root: str) -> DataFrame:
     """The national fixed food basket priced in each region, relative to its national cost."""
     s = Study.load(spark, root)
     t = s.tables
-    regional = quotes.regional_annual_prices(t.food_prices, t.food_categories)
+    # One pass over the quotes gives the regions' prices and, rolled up, the national ones.
+    cells = materialize(panel.price_cells(t.food_prices, "region_code"), "regional_price_cells")
+    s.price_cells = panel.roll_up_cells(cells)
+    regional = quotes.regional_prices_from_cells(cells, t.food_categories)
     return panel_stats.regional_basket_cost(regional, panel_stats.basket_cost(s.prices, s.years), s.prices,
                                             s.years, t.price_regions)
 
@@ -407,8 +412,10 @@ def unmatched_codes_report(spark: SparkSession, root: str) -> DataFrame:
 def code_repair_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Likely right codes for miswritten region and industry codes, which the study's joins drop."""
     t = load_tables(spark, root)
-    by_region = [(t.food_prices, "price_id", "food_prices"), (read_table(spark, root, "regional_payroll"), "report_id", "regional_payroll")]
-    found = [code_repair.suggest_codes(facts, "region_code", key, t.price_regions, "region_code", source) for facts, key, source in by_region]
+    by_region = [(t.food_prices, "price_id", "food_prices"),
+                 (read_table(spark, root, "regional_payroll"), "report_id", "regional_payroll")]
+    found = [code_repair.suggest_codes(facts, "region_code", key, t.price_regions, "region_code", source)
+             for facts, key, source in by_region]
     return found[0].unionByName(found[1]).unionByName(
         code_repair.suggest_codes(t.payroll, "industry_branch_code", "payroll_id", t.industry_branches, "code", "payroll"))
 
