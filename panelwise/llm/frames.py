@@ -9,6 +9,7 @@ from panelwise.sources.sinks import fresh_location, read_stored, store
 from panelwise.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROWS_PER_RUN = 50_000
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,6 +28,19 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return read_stored(df.sparkSession, path, df)
 
 
+def run_bits(df: DataFrame) -> int:
+    """How many leading bits of a random order cut ``df`` into runs of about :data:`ROWS_PER_RUN` rows; 10 at least.
+
+    Counts the rows, which a stored table answers from its metadata.
+    """
+    return max(10, (df.count() // ROWS_PER_RUN).bit_length())
+
+
+def shuffled_turn(seed: int, id_column: str, tie: Column) -> Column:
+    """A row's turn in a seeded random order by id; rows without an id take their turns by ``tie``."""
+    return F.when(F.col(id_column).isNull(), F.xxhash64(F.lit(seed), tie)).otherwise(F.xxhash64(F.lit(seed), F.col(id_column)))
+
+
 def word_count(text: str) -> Column:
     """Number of blank-separated words; a missing text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

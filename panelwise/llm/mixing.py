@@ -7,13 +7,16 @@ so sorting every document by finish time and cutting the list at the word budget
 gives each source its target, to within a document.  A source whose target
 exceeds its size queues its documents again, up to ``repeats`` times in all.
 
-No task ever holds a whole source.  A queue is cut into :data:`SLOTS` runs by the
-leading bits of the random order; the words of the earlier runs are added from a
-small table of sums.  The place of the cut is found from sums by finish time, in
-passes of at most 1,024 sums each.
+No task ever holds a whole source.  A queue is cut into runs by the leading bits of
+the random order, more of them the more rows there are; the words of the earlier runs
+are added from a small table of sums.  The place of the cut is found from sums by
+finish time, in passes of at most 1,024 sums each.  Texts stay where they are until
+the cut is known.
 
 Defined results: a missing text has no words and costs nothing; documents without
 a source form one source, which comes last; rows that occur twice are mixed twice;
+documents with the same id are queued by size, then by a hash of the whole row, and
+those without an id by that hash; of documents that finish together all are taken or none;
 an empty table gives an empty mixture; input columns named like an output column
 are replaced by it.
 """
@@ -25,9 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.llm.frames import keep, unpacked, whole_row, word_count
+from panelwise.llm.frames import keep, run_bits, shuffled_turn, unpacked, whole_row, word_count
 
-SLOTS = 1024
 TICKS = 2.0 ** 32
 
 
@@ -97,18 +99,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
     """
     size = word_count("text") if size is None else size
     source = F.col(source_column).cast("string")
-    turn = F.xxhash64(F.lit(seed), F.col(id_column))
-    queued = docs.select(whole_row(docs), source.alias("source"),
+    tie = F.xxhash64(whole_row(docs))
+    turn = shuffled_turn(seed, id_column, tie)
+    queued = docs.select(whole_row(docs), tie.alias("tie"), source.alias("source"),
                          F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("queue"),
                          size.cast("long").alias("size"), turn.alias("turn"),
-                         F.shiftrightunsigned(turn, 54).alias("slot"))
+                         F.shiftrightunsigned(turn, 64 - run_bits(docs)).alias("slot"))
     sums = keep(queued.groupBy("queue", "source", "slot").agg(F.sum("size").alias("slot_size")), "mixture-slots")
     targets = source_targets(sums.groupBy("queue", "source").agg(F.sum("slot_size").alias("source_size")),
                              weights, budget, repeats)
     earlier = Window.partitionBy("queue").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (sums.select("queue", "slot", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("before"))
              .join(targets, "queue"))
-    within = (Window.partitionBy("queue", "slot").orderBy("turn", "size", F.xxhash64(F.col("row")))
+    within = (Window.partitionBy("queue", "slot").orderBy("turn", "size", "tie")
               .rowsBetween(Window.unboundedPreceding, 0))
     served = queued.join(slots, ["queue", "slot"]).withColumn("end", F.col("before") + F.sum("size").over(within))
 

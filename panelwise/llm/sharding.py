@@ -6,12 +6,13 @@ proportion, so equal cuts of that order hold each source in equal number, to
 within one or two documents, and differ in length by at most one.
 
 Both orders are global, yet no task ranks a whole source or the whole table: rows
-are ranked within one of :data:`SLOTS` runs, and the number of rows in the earlier
-runs comes from small tables of counts.  For the second order these counts follow
+are ranked within short runs, more of them the more rows there are, and the number of
+rows in the earlier runs comes from small tables of counts.  For the second order these counts follow
 from the sources' sizes by arithmetic, without reading the documents again.
 
 Defined results: a missing text has no bytes; documents without a source form a
-source of their own; rows that occur twice are dealt twice; an empty table gives
+source of their own; rows that occur twice are dealt twice; documents with the same id,
+or without one, are ranked by a hash of their text; an empty table gives
 no shards; input columns named like an output column are replaced by it.
 """
 
@@ -20,19 +21,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.llm.frames import keep, unpacked, whole_row
-
-SLOTS = 1024
+from panelwise.llm.frames import keep, run_bits, shuffled_turn, unpacked, whole_row
 
 
 def interleave(docs: DataFrame, shards: int = 8, seed: int = 11, id_column: str = "doc_id",
                source_column: str = "source", text_column: str = "text") -> DataFrame:
     """The columns of ``docs`` with shard (from 0) and slot, the row's place in its shard (from 0, without gaps)."""
     source = F.col(source_column).cast("string")
-    turn = F.xxhash64(F.lit(seed), F.col(id_column))
+    tie = F.xxhash64(F.col(text_column))
+    turn, bits = shuffled_turn(seed, id_column, tie), run_bits(docs)
+    cuts = 1 << bits
     rows = docs.select(whole_row(docs), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("queue"),
-                       turn.alias("turn"), F.xxhash64(F.col(text_column)).alias("tie"),
-                       F.shiftrightunsigned(turn, 54).alias("part"))
+                       turn.alias("turn"), tie.alias("tie"),
+                       F.shiftrightunsigned(turn, 64 - bits).alias("part"))
     counts = keep(rows.groupBy("queue", "part").agg(F.count("*").alias("rows")), "shard-counts")
     sources = counts.groupBy("queue").agg(F.sum("rows").alias("n"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,13 +42,13 @@ def interleave(docs: DataFrame, shards: int = 8, seed: int = 11, id_column: str
     in_part = Window.partitionBy("queue", "part").orderBy("turn", "tie")
     ranked = (rows.join(parts, ["queue", "part"])
               .withColumn("rank", F.col("before") + F.row_number().over(in_part))
-              .withColumn("run", F.expr(f"((2 * rank - 1) * {SLOTS}) div (2 * n)")))
+              .withColumn("run", F.expr(f"((2 * rank - 1) * {cuts}L) div (2 * n)")))
 
-    # Rank r is in run (2r - 1) * SLOTS div 2n, so (2nk + SLOTS - 1) div (2 * SLOTS) ranks come before run k.
-    upto = f"(2 * n * (i + {{}}) + {SLOTS} - 1) div {2 * SLOTS}"
-    runs = (sources.select("n", F.explode(F.sequence(F.lit(0), F.least("n", F.lit(SLOTS)) - 1)).alias("i"))
-            .select(F.expr(f"if(n < {SLOTS}, ((2 * i + 1) * {SLOTS}) div (2 * n), i)").alias("run"),
-                    F.expr(f"if(n < {SLOTS}, 1, {upto.format(1)} - {upto.format(0)})").alias("rows"))
+    # Rank r is in run (2r - 1) * cuts div 2n, so (2nk + cuts - 1) div (2 * cuts) ranks come before run k.
+    upto = f"(2 * n * (i + {{}}) + {cuts} - 1) div {2 * cuts}"
+    runs = (sources.select("n", F.explode(F.sequence(F.lit(0), F.least("n", F.lit(cuts)) - 1)).alias("i"))
+            .select(F.expr(f"if(n < {cuts}, ((2 * i + 1) * {cuts}L) div (2 * n), i)").alias("run"),
+                    F.expr(f"if(n < {cuts}, 1, {upto.format(1)} - {upto.format(0)})").alias("rows"))
             .groupBy("run").agg(F.sum("rows").alias("rows")))
     so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = runs.select("run", F.coalesce(F.sum("rows").over(so_far), F.lit(0)).alias("start"),

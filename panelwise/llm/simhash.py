@@ -10,7 +10,8 @@ and a pair is dropped once it has more than the budget.  To spread this over tas
 the bits are cut into budget + 1 parts.  Close fingerprints agree in one part at
 least, so each part in turn leads the trie, and only tries that share that part are
 joined.  Where very many fingerprints share a part, their other bits are cut in the
-same way again, until no trie is larger than :data:`LARGEST`.
+same way again, until no trie is larger than :data:`LARGEST`.  A task reads its tries in
+order and holds a few at a time, however many it gets.
 
 Equal fingerprints enter the trie once, and each task returns a spanning forest of
 the links that it finds, so large groups of copies cost no more than their members.
@@ -37,6 +38,7 @@ from panelwise.llm.frames import keep
 
 LARGEST = 20_000
 CHUNK = 255 * 4096
+HELD = 100_000
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -97,10 +99,28 @@ def close_pairs(values: np.ndarray, fixed: int, budget: int) -> Iterator[tuple[n
         work.append((depth + 1, below[:, alive]))
 
 
+def whole_tries(batches: Iterator[pd.DataFrame], held: int = HELD) -> Iterator[pd.DataFrame]:
+    """The sorted rows again in frames of about ``held`` rows, none of which ends within a trie."""
+    waiting, n = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n += len(batch)
+        if n < held:
+            continue
+        rows = pd.concat(waiting)
+        last = rows.iloc[-1]
+        open_trie = ((rows["order"] == last["order"]) & (rows["fixed"] == last["fixed"])
+                     & (rows["lead"] == last["lead"])).to_numpy()
+        if not open_trie.all():
+            yield rows[~open_trie]
+        waiting, n = [rows[open_trie]], int(open_trie.sum())
+    if n:
+        yield pd.concat(waiting)
+
+
 def _forest(batches: Iterator[pd.DataFrame], budget: int) -> Iterator[pd.DataFrame]:
-    """Links that join every group of close fingerprints among the rows of one task."""
-    rows = pd.concat([pd.DataFrame({"order": [], "fixed": [], "turned": [], "value": []}, dtype=np.int64), *batches])
-    for (_, fixed), part in rows.groupby(["order", "fixed"], sort=False):
+    """Links that join every group of close fingerprints within each trie of one task."""
+    for (_, fixed), part in (g for rows in whole_tries(batches) for g in rows.groupby(["order", "fixed"], sort=False)):
         turned, place = np.unique(part["turned"].to_numpy(np.int64).view(np.uint64), return_index=True)
         value, parent = part["value"].to_numpy(np.int64)[place], list(range(len(turned)))
 
@@ -154,7 +174,8 @@ def near_links(values: DataFrame, budget: int = 2, largest: int = LARGEST) -> Da
     every = ready[0]
     for more in ready[1:]:
         every = every.unionByName(more)
-    return (every.repartition("order", "fixed", "lead").select("order", "fixed", "turned", "value")
+    return (every.select("order", "fixed", "lead", "turned", "value").repartition("order", "fixed", "lead")
+            .sortWithinPartitions("order", "fixed", "lead")
             .mapInPandas(partial(_forest, budget=budget), "a long, b long"))
 
 

@@ -8,12 +8,13 @@ import time
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
 from panelwise.llm.decontamination import contained_items
 from panelwise.llm.exact_dedup import exact_duplicates
-from panelwise.llm.simhash import fingerprint, near_duplicates, near_links
+from panelwise.llm.simhash import fingerprint, near_duplicates, near_links, whole_tries
 from panelwise.llm.components import components
 from tests.llm.rows import none, odd_documents, sentence
 
@@ -108,6 +109,16 @@ def test_links_survive_the_split_of_large_tries(spark):
         assert {v: found.get(v, v) for v in values} == root
 
 
+def test_tries_stay_whole_however_rows_arrive():
+    rows = pd.DataFrame({"order": 0, "fixed": 21, "lead": np.repeat(np.arange(40), np.arange(40)), "value": np.arange(780)})
+    for size, held in ((1, 1), (7, 50), (100, 10), (780, 10), (100, 10_000)):
+        frames = list(whole_tries((rows[k:k + size] for k in range(0, 780, size)), held))
+        assert pd.concat(frames).equals(rows)
+        leads = [set(f["lead"]) for f in frames]
+        assert sum(map(len, leads)) == 39 and len(set().union(*leads)) == 39
+    assert not list(whole_tries(iter([rows[:0]])))
+
+
 def test_contained_items(spark):
     items = [(1, sentence(901, 30)), (2, sentence(902, 12)), (3, "too short"), (4, None), (2, sentence(902, 12))]
     part = " ".join(sentence(901, 30).split()[:26])

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from panelwise.llm import mixing, sharding
+from panelwise.llm.frames import run_bits
 from panelwise.llm.mixing import mix_sources, mixed_stream
 from panelwise.llm.sharding import interleave
 from tests.llm.rows import none, odd_documents
@@ -54,6 +56,21 @@ def test_stream_repeats_documents(spark):
     assert Counter((r["doc_id"], r["text"]) for r in stream.collect()) == +expected
 
 
+def test_length_of_runs_changes_nothing(spark, monkeypatch):
+    docs = odd_documents(spark, *[(100 + k, f"t{k} " * (k % 9), "en", "hot") for k in range(700)],
+                         *[(None, f"unnamed {k}", "en", "hot") for k in range(50)]).drop("shard", "size")
+    found = []
+    for bits in (1, 4, 10, 15):
+        monkeypatch.setattr(mixing, "run_bits", lambda _: bits)
+        monkeypatch.setattr(sharding, "run_bits", lambda _: bits)
+        found.append((Counter(map(tuple, mix_sources(docs).collect())), Counter(map(tuple, interleave(docs).collect()))))
+    assert all(f == found[0] for f in found)
+
+
+def test_runs_grow_in_number_with_the_table(spark):
+    assert [run_bits(spark.range(n)) for n in (0, 1000, 50_000 * 1023, 50_000 * 1024, 10 ** 9)] == [10, 10, 10, 11, 15]
+
+
 def test_empty_tables(spark):
     assert mix_sources(none(spark)).count() == 0 and mixed_stream(none(spark)).count() == 0
     assert interleave(none(spark)).count() == 0
