@@ -89,3 +89,14 @@ def test_wage_questions_read_only_the_dates_of_quotes(spark, data_dir, monkeypat
     assert sorted(kept) == ["payroll_cells", "price_years"]
     plan = kept["price_years"]._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"date_from:timestamp_ntz"}
+
+
+def test_overlapping_surveys_gather_nothing_while_quotes_are_read(spark, data_dir):
+    """Quotes hardly repeat: a task that aggregated or sorted them before the shuffle would hold all it reads."""
+    plan = queries.overlapping_surveys(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scans = [k for k, line in enumerate(lines) if "FileScan" in line]
+    assert scans
+    for scan in scans:
+        shuffle = max(k for k in range(scan) if "Exchange hashpartitioning" in lines[k])
+        assert not re.search("Aggregate|Sort|Window", "\n".join(lines[shuffle + 1:scan])), plan

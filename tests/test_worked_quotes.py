@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from panelwise.operators import payroll_stats, quality, quotes
+from panelwise.operators import overlaps, payroll_stats, quality, quotes
 from panelwise.sources.tables import SCHEMAS
 
 D = Decimal
@@ -75,6 +75,19 @@ def test_density_of_surveys(spark, categories):
     assert rows(quotes.quote_coverage(table, categories)) == {("Milk", 2006, 4, 2, 2, 1, 1)}
 
 
+def test_surveys_that_overlap(spark):
+    early, late, apart = ("2006-01-02", "2006-01-08"), ("2006-01-08", "2006-01-14"), ("2006-02-01", "2006-02-07")
+    found = [(0, MILK, "R1", early, "10"), (0, MILK, "R1", early, "10"), (1, MILK, "R1", early, "12"), (2, MILK, "R1", late, None),
+             (3, MILK, "R1", late, "30"), (4, MILK, "R1", early, "10"), (5, MILK, "R1", apart, "99"), (6, MILK, None, early, "5"),
+             (7, MILK, None, late, "7"), (8, MILK, "", early, "6"), (9, BREAD, "R2", early, "3"), (10, BREAD, "R2", early, None)]
+    table = spark.createDataFrame([(k, v and D(v), code, *map(dt.datetime.fromisoformat, period), region, None)
+                                   for k, code, region, period, v in found], SCHEMAS["food_prices"])
+    # The copy of quote 0 doesn't count; quote 4 is another quote of the same value.  An empty region isn't the whole country.
+    assert rows(overlaps.overlapping_surveys(table)) == {
+        (0, 4, D(10), D(30)), (1, 4, D(10), D(30)), (2, 4, D(10), D(30)), (3, 4, D(10), D(12)), (4, 4, D(10), D(30)),
+        (6, 1, D(7), D(7)), (7, 1, D(5), D(5)), (9, 1, None, None), (10, 1, D(3), D(3))}
+
+
 def test_late_quotes_move_the_mean(spark, categories):
     table = quoted(spark, (MILK, "2006-12-25", "10", None, "2007-01-31T23:59:59"), (MILK, "2006-12-25", "14", None, "2007-02-01"),
                    (BREAD, "2006-12-25", "5", None, "2007-03-01"))
